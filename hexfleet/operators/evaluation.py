@@ -76,21 +76,24 @@ def precision_recall_by_cutoff(
 ) -> DataFrame:
     """Precision and recall when flagging at ``score >= c`` for c = k / divisor.
 
-    The cut-offs are a fixed, small list, so every pair is compared with all of
-    them in one pass and the counts come from a single grouped aggregate.
+    The cut-offs are a short fixed list, so all of them are counted in a single
+    aggregate (three conditional counts per cut-off) and unpivoted afterwards.
     """
-    spark = decisions.sparkSession
-    cutoffs = spark.createDataFrame([(k / divisor,) for k in steps], "cutoff DOUBLE")
     pairs = match_labels(decisions, labels).select(F.col(score_col).alias("score"), "label_anomaly")
-    graded = pairs.crossJoin(F.broadcast(cutoffs)).withColumn("pred", F.col("score") >= F.col("cutoff"))
-    counts = graded.groupBy("cutoff").agg(
-        F.count_if(F.col("pred") & F.col("label_anomaly")).alias("tp"),
-        F.count_if(F.col("pred") & ~F.col("label_anomaly")).alias("fp"),
-        F.count_if(~F.col("pred") & F.col("label_anomaly")).alias("fn"),
-    )
-    # Cut-offs that no pair reaches still report their row.
-    full = F.broadcast(cutoffs.select("cutoff")).join(counts, "cutoff", "left").fillna(0, ["tp", "fp", "fn"])
-    return full.select(
+    cuts = [k / divisor for k in steps]
+    truth = F.col("label_anomaly")
+    counts = []
+    for i, c in enumerate(cuts):
+        pred = F.col("score") >= F.lit(c)
+        counts += [
+            F.count_if(pred & truth).alias(f"tp{i}"),
+            F.count_if(pred & ~truth).alias(f"fp{i}"),
+            F.count_if(~pred & truth).alias(f"fn{i}"),
+        ]
+    wide = pairs.agg(*counts)
+    stack = ", ".join(f"CAST({c!r} AS DOUBLE), tp{i}, fp{i}, fn{i}" for i, c in enumerate(cuts))
+    long = wide.selectExpr(f"stack({len(cuts)}, {stack}) AS (cutoff, tp, fp, fn)")
+    return long.select(
         "cutoff",
         "tp",
         "fp",

@@ -11,7 +11,8 @@ cut every key into time blocks (``block_seconds`` wide) and
   and last record; its window per key spans at most one row per block.
 
 Ties in the ordering columns are broken by the payload columns, so the order is
-total and the window and edge tables agree on it.
+total and the window and edge tables agree on it.  NULLs sort after values in
+every column, as in the usual SQL default for ascending order.
 """
 
 from __future__ import annotations
@@ -37,6 +38,22 @@ def _with_block(df: DataFrame, time_col: str, block_seconds: int) -> DataFrame:
     return df.withColumn(BLOCK, F.floor(wall_clock_seconds(F.col(time_col)) / F.lit(block_seconds)))
 
 
+def _null_flag(c: str) -> str:
+    return f"__null_{c}"
+
+
+def _sort_fields(cols: list[str]) -> list[str]:
+    """Each column preceded by its NULL flag, so NULLs order last in windows and structs."""
+    fields: list[str] = []
+    for c in cols:
+        fields += [_null_flag(c), c]
+    return fields
+
+
+def _flagged(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    return df.select(*keys, *[x for c in cols for x in (F.col(c).isNull().alias(_null_flag(c)), F.col(c))])
+
+
 def consecutive_pairs(
     df: DataFrame,
     keys: list[str],
@@ -50,9 +67,10 @@ def consecutive_pairs(
     order and payload columns.  A key with n rows yields n - 1 pairs.
     """
     cols = _unique(list(order) + list(payload))
-    rec = F.struct(*[F.col(c) for c in cols])
-    blocked = _with_block(df.select(*keys, *cols), order[0], block_seconds)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*cols)
+    fields = _sort_fields(cols)
+    rec = F.struct(*[F.col(c) for c in fields])
+    blocked = _with_block(_flagged(df, keys, cols), order[0], block_seconds)
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*fields)
     inner = (
         blocked.select(*keys, F.lag(rec).over(w).alias("prev"), rec.alias("cur"))
         .where(F.col("prev").isNotNull())
@@ -83,9 +101,10 @@ def label_runs(
     """
     base = df.withColumn("run_state", state)
     cols = _unique(list(order) + list(payload) + ["run_state"])
-    rec = F.struct(*[F.col(c) for c in cols])
-    blocked = _with_block(base.select(*keys, *cols), order[0], block_seconds)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*cols)
+    fields = _sort_fields(cols)
+    rec = F.struct(*[F.col(c) for c in fields])
+    blocked = _with_block(_flagged(base, keys, cols), order[0], block_seconds)
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*fields)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_state = F.lag("run_state").over(w)
     rn = F.row_number().over(w)
