@@ -34,13 +34,9 @@ def valid_position(lat: Column, lon: Column) -> Column:
     )
 
 
-def _axial_fractional(lat: Column, lon: Column, grid: GridSpec) -> tuple[Column, Column]:
-    cos_lat0 = math.cos(math.radians(grid.origin_lat))
-    x = F.lit(grid.earth_radius_m) * F.radians(lon - F.lit(grid.origin_lon)) * F.lit(cos_lat0)
-    y = F.lit(grid.earth_radius_m) * F.radians(lat - F.lit(grid.origin_lat))
-    q = (F.lit(math.sqrt(3.0) / 3.0) * x - y / F.lit(3.0)) / F.lit(grid.edge_m)
-    r = (F.lit(2.0 / 3.0) * y) / F.lit(grid.edge_m)
-    return q, r
+def _num(value: float) -> str:
+    """A DOUBLE literal in Spark SQL that round-trips ``value`` exactly."""
+    return f"{value!r}D"
 
 
 def add_cell(
@@ -52,32 +48,51 @@ def add_cell(
 ) -> DataFrame:
     """Append the grid cell of (lat, lon) as ``out``; NULL for invalid positions.
 
-    Cube rounding: each of q, r, s = -q - r is rounded half up, then the component
-    that moved most is recomputed from the other two.  The steps are separate
-    projections so the intermediate values are computed once per row.
+    Points are projected to metres about the grid origin,
+    ``x = R * rad(lon - lon0) * cos(rad lat0)`` and ``y = R * rad(lat - lat0)``,
+    then to fractional axial coordinates ``q = (sqrt3/3 * x - y/3) / edge`` and
+    ``r = (2/3 * y) / edge``.  Cube rounding: each of q, r, s = -q - r is rounded
+    half up, and the component that moved most is recomputed from the other two.
+    The steps are separate projections so each intermediate value is computed
+    once per row.
     """
-    names = [f"__{out}_{n}" for n in ("qf", "rf", "qr", "rr", "sr", "dq", "dr", "ds")]
-    qf, rf, qr, rr, sr, dq, dr, ds = names
-    qf_col, rf_col = _axial_fractional(F.col(lat), F.col(lon), grid)
-    staged = (
-        df.withColumn(qf, qf_col)
-        .withColumn(rf, rf_col)
-        .withColumn(qr, F.floor(F.col(qf) + 0.5))
-        .withColumn(rr, F.floor(F.col(rf) + 0.5))
-        .withColumn(sr, F.floor(-F.col(qf) - F.col(rf) + 0.5))
-        .withColumn(dq, F.abs(F.col(qr) - F.col(qf)))
-        .withColumn(dr, F.abs(F.col(rr) - F.col(rf)))
-        .withColumn(ds, F.abs(F.col(sr) - (-F.col(qf) - F.col(rf))))
+    qf, rf, qr, rr, sr, dq, dr, ds = (f"__{out}_{n}" for n in ("qf", "rf", "qr", "rr", "sr", "dq", "dr", "ds"))
+    R = _num(grid.earth_radius_m)
+    x = f"({R} * radians(`{lon}` - {_num(grid.origin_lon)}) * {_num(math.cos(math.radians(grid.origin_lat)))})"
+    y = f"({R} * radians(`{lat}` - {_num(grid.origin_lat)}))"
+    edge = _num(grid.edge_m)
+    fractional = df.withColumns(
+        {
+            qf: F.expr(f"({_num(math.sqrt(3.0) / 3.0)} * {x} - {y} / 3.0D) / {edge}"),
+            rf: F.expr(f"({_num(2.0 / 3.0)} * {y}) / {edge}"),
+        }
+    )
+    rounded = fractional.withColumns(
+        {
+            qr: F.expr(f"floor({qf} + 0.5D)"),
+            rr: F.expr(f"floor({rf} + 0.5D)"),
+            sr: F.expr(f"floor(-{qf} - {rf} + 0.5D)"),
+        }
+    )
+    moved = rounded.withColumns(
+        {
+            dq: F.expr(f"abs({qr} - {qf})"),
+            dr: F.expr(f"abs({rr} - {rf})"),
+            ds: F.expr(f"abs({sr} - (-{qf} - {rf}))"),
+        }
+    )
+    q_most = f"({dq} > {dr} AND {dq} > {ds})"
+    q = f"CASE WHEN {q_most} THEN -{rr} - {sr} ELSE {qr} END"
+    r = f"CASE WHEN NOT {q_most} AND {dr} > {ds} THEN -{qr} - {sr} ELSE {rr} END"
+    valid = (
+        f"`{lat}` IS NOT NULL AND `{lon}` IS NOT NULL AND NOT isnan(`{lat}`) AND NOT isnan(`{lon}`)"
+        f" AND `{lat}` BETWEEN -90.0D AND 90.0D AND `{lon}` BETWEEN -180.0D AND 180.0D"
     )
-    q_moved_most = (F.col(dq) > F.col(dr)) & (F.col(dq) > F.col(ds))
-    r_moved_most = ~q_moved_most & (F.col(dr) > F.col(ds))
-    q = F.when(q_moved_most, -F.col(rr) - F.col(sr)).otherwise(F.col(qr))
-    r = F.when(r_moved_most, -F.col(qr) - F.col(sr)).otherwise(F.col(rr))
-    cell = (q + F.lit(AXIS_OFFSET)) * F.lit(Q_STRIDE) + (r + F.lit(AXIS_OFFSET))
-    return staged.withColumn(
-        out,
-        F.when(valid_position(F.col(lat), F.col(lon)), cell.cast("bigint")),
-    ).drop(*names)
+    cell = F.expr(
+        f"CASE WHEN {valid} THEN CAST((({q}) + {AXIS_OFFSET}L) * {Q_STRIDE}L + (({r}) + {AXIS_OFFSET}L) AS BIGINT) END"
+    )
+    kept = [c for c in df.columns if c != out]
+    return moved.select(*kept, cell.alias(out))
 
 
 def cell_q(cell: Column) -> Column:
@@ -97,21 +112,25 @@ def hex_distance(a: Column, b: Column) -> Column:
     return F.greatest(F.abs(dq), F.abs(dr), F.abs(dq + dr))
 
 
-def disk_offsets(rings: Column) -> Column:
-    """ARRAY of packed id offsets of every cell within ``rings`` of a centre.
+def disk_offset_list(rings: int) -> list[int]:
+    """Packed id offsets of the 3k(k+1)+1 cells within ``rings`` of a centre."""
+    return [
+        dq * Q_STRIDE + dr
+        for dq in range(-rings, rings + 1)
+        for dr in range(max(-rings, -dq - rings), min(rings, -dq + rings) + 1)
+    ]
+
+
+def disk_offsets(rings: Column, max_rings: int = 3) -> Column:
+    """ARRAY of packed id offsets of every cell within ``rings`` (0..max_rings) of a centre.
 
-    A disk of k rings has 3k(k+1)+1 cells.  The array is built per row with
-    higher-order functions, so a zone table expands without any join.
+    The offsets of each ring count are one literal array, so a zone table
+    expands with a single ``explode`` and no join.
     """
-    dqs = F.sequence(-rings, rings)
-    per_q = F.transform(
-        dqs,
-        lambda dq: F.transform(
-            F.sequence(F.greatest(-rings, -dq - rings), F.least(rings, -dq + rings)),
-            lambda dr: dq.cast("bigint") * F.lit(Q_STRIDE) + dr.cast("bigint"),
-        ),
+    arrays = ", ".join(
+        "array(" + ", ".join(f"{o}L" for o in disk_offset_list(k)) + ")" for k in range(max_rings + 1)
     )
-    return F.flatten(per_q)
+    return F.try_element_at(F.expr(f"array({arrays})"), rings.cast("int") + 1)
 
 
 def cell_center(cell: Column, grid: GridSpec = DEFAULT_GRID) -> tuple[Column, Column]:
