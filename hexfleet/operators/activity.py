@@ -53,16 +53,17 @@ def hourly_activity_profile(enriched: DataFrame, config: DetectionConfig = DEFAU
 
 def cell_heatmap(enriched: DataFrame, config: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
     """Per grid cell: pings, distinct trucks, slow pings and the cell's zone labels."""
+    # A cell's labels are functions of the cell, so they are grouping keys rather
+    # than aggregates; that keeps the aggregation on the hash path.
     return (
         enriched.where(F.col("cell").isNotNull())
-        .groupBy("cell")
+        .groupBy("cell", "zone", "restricted_violation")
         .agg(
             F.count(F.lit(1)).alias("pings"),
             F.count_distinct("truck_id").alias("trucks"),
             F.count_if(_slow(config)).alias("slow_pings"),
-            F.max("zone").alias("zone"),
-            F.max("restricted_violation").alias("restricted_violation"),
         )
+        .select("cell", "pings", "trucks", "slow_pings", "zone", "restricted_violation")
     )
 
 

@@ -32,9 +32,8 @@ def restricted_zone_visits(enriched: DataFrame, execution: ExecutionConfig = DEF
     )
     visits = (
         runs.where(F.col("run_state") != F.lit(NO_VIOLATION))
-        .groupBy(*KEY, "run_start")
+        .groupBy(*KEY, "run_start", F.col("run_state").alias("zone"))
         .agg(
-            F.max("run_state").alias("zone"),
             F.min("timestamp").alias("entry_ts"),
             F.max("timestamp").alias("exit_ts"),
             F.count(F.lit(1)).alias("pings"),

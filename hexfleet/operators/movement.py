@@ -91,6 +91,37 @@ def shift_bounds(pings: DataFrame, config: DetectionConfig = DEFAULT_DETECTION)
     )
 
 
+def day_summary(
+    pings: DataFrame,
+    config: DetectionConfig = DEFAULT_DETECTION,
+    execution: ExecutionConfig = DEFAULT_EXECUTION,
+) -> DataFrame:
+    """Shift bounds, centre and distance of every truck-day from two passes over pings.
+
+    One grouped aggregate yields the shift bounds and the centre; the distance
+    comes from consecutive fix pairs.  Dashboards joining all three read pings
+    twice instead of once per measure.
+    """
+    dated = with_date(pings)
+    has_pos = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    agg = dated.groupBy(*KEY).agg(
+        F.min("timestamp").alias("first_ping"),
+        F.max("timestamp").alias("last_ping"),
+        F.avg(F.when(has_pos, F.col("latitude"))).alias("center_lat"),
+        F.avg(F.when(has_pos, F.col("longitude"))).alias("center_lon"),
+    )
+    dist = fix_pairs(dated, execution).groupBy(*KEY).agg(F.sum("km").alias("distance_km"))
+    return agg.join(dist, KEY, "left").select(
+        *KEY,
+        F.coalesce(F.col("distance_km"), F.lit(0.0)).alias("distance_km"),
+        "first_ping",
+        "last_ping",
+        minutes_between(F.col("first_ping"), F.col("last_ping")).alias("span_minutes"),
+        "center_lat",
+        "center_lon",
+    )
+
+
 def trajectory_centers(pings: DataFrame) -> DataFrame:
     """Mean position over the pings with a position; NULL centre for a day without one."""
     has_pos = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()

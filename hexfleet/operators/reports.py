@@ -128,18 +128,18 @@ def restricted_zone_incidents(enriched: DataFrame, decisions: DataFrame, min_pin
     )
 
 
-def truck_day_report(
-    decisions: DataFrame, distance: DataFrame, shifts: DataFrame, centers: DataFrame
-) -> DataFrame:
+def truck_day_report(decisions: DataFrame, summary: DataFrame) -> DataFrame:
     """One dashboard row per decision with distance, shift bounds and centre.
 
-    All inputs are truck-day tables, so the joins are between aggregates.
+    ``summary`` is a truck-day table (see ``movement.day_summary``), so the join
+    is between two aggregates.
     """
-    return (
-        decisions.select(*KEY, "severity", "final_score", "primary_reason")
-        .join(distance.select(*KEY, "distance_km"), KEY, "left")
-        .join(shifts.select(*KEY, "first_ping", "last_ping", "span_minutes"), KEY, "left")
-        .join(centers.select(*KEY, "center_lat", "center_lon"), KEY, "left")
+    return decisions.select(*KEY, "severity", "final_score", "primary_reason").join(
+        summary.select(
+            *KEY, "distance_km", "first_ping", "last_ping", "span_minutes", "center_lat", "center_lon"
+        ),
+        KEY,
+        "left",
     )
 
 

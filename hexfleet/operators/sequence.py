@@ -71,11 +71,19 @@ def consecutive_pairs(
     rec = F.struct(*[F.col(c) for c in fields])
     blocked = _with_block(_flagged(df, keys, cols), order[0], block_seconds)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*fields)
-    inner = (
-        blocked.select(*keys, F.lag(rec).over(w).alias("prev"), rec.alias("cur"))
-        .where(F.col("prev").isNotNull())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staged = blocked.select(
+        *keys,
+        BLOCK,
+        F.lag(rec).over(w).alias("prev"),
+        rec.alias("cur"),
+        F.last(rec).over(whole).alias("__block_last"),
+    )
+    inner = staged.where(F.col("prev").isNotNull()).select(*keys, "prev", "cur")
+    # The first row of a block is the one without a predecessor in it.
+    edges = staged.where(F.col("prev").isNull()).select(
+        *keys, BLOCK, F.col("cur").alias("first"), F.col("__block_last").alias("last")
     )
-    edges = blocked.groupBy(*keys, BLOCK).agg(F.min(rec).alias("first"), F.max(rec).alias("last"))
     we = Window.partitionBy(*keys).orderBy(BLOCK)
     across = (
         edges.select(*keys, F.lag("last").over(we).alias("prev"), F.col("first").alias("cur"))
@@ -108,14 +116,18 @@ def label_runs(
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_state = F.lag("run_state").over(w)
     rn = F.row_number().over(w)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = (
         blocked.withColumn("__rn", rn)
+        .withColumn("__rec", rec)
+        .withColumn("__last", F.last("__rec").over(whole))
         .withColumn("__inner_start", (F.col("__rn") > 1) & ~F.col("run_state").eqNullSafe(prev_state))
-        .withColumn("__start_rec", F.when(F.col("__inner_start"), rec))
+        .withColumn("__start_rec", F.when(F.col("__inner_start"), F.col("__rec")))
         .withColumn("__last_inner", F.last("__start_rec", ignorenulls=True).over(upto))
+        .withColumn("__last_inner_block", F.last("__start_rec", ignorenulls=True).over(whole))
     )
-    edges = rows.groupBy(*keys, BLOCK).agg(
-        F.min(rec).alias("__first"), F.max(rec).alias("__last"), F.max("__start_rec").alias("__last_inner_start")
+    edges = rows.where(F.col("__rn") == 1).select(
+        *keys, BLOCK, F.col("__rec").alias("__first"), "__last", F.col("__last_inner_block").alias("__last_inner_start")
     )
     we = Window.partitionBy(*keys).orderBy(BLOCK)
     before = we.rowsBetween(Window.unboundedPreceding, -1)

@@ -128,12 +128,7 @@ def telemetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def truck_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision with distance, shift bounds and centre per truck-day."""
     pings = tables.read_pings(spark, data_dir)
-    return reports.truck_day_report(
-        decisions_for(spark, data_dir),
-        movement.truck_day_distance(pings),
-        movement.shift_bounds(pings),
-        movement.trajectory_centers(pings),
-    )
+    return reports.truck_day_report(decisions_for(spark, data_dir), movement.day_summary(pings))
 
 
 def weekly_truck_summary(spark: SparkSession, data_dir: str) -> DataFrame:
