@@ -160,10 +160,12 @@ def score_truck_days(
 
 
 def detect_anomalies(enriched: DataFrame, config: DetectionConfig = DEFAULT_DETECTION, keep_unrounded: bool = False):
-    """Features, fleet baseline and decisions from enriched pings.
+    """Features, fleet baseline and decisions from enriched pings, as one lazy plan.
 
     Returns (decisions, baseline).  Features feed both the baseline and the
-    scoring; Spark reuses the one feature shuffle for both branches.
+    scoring, and column pruning makes the two feature aggregations differ, so
+    this plan aggregates pings twice; jobs use ``plans.detection.decisions_of``,
+    which materialises the features once in the checkpoint directory.
     """
     from hexfleet.operators.features import truck_day_features
 

@@ -595,6 +595,70 @@ SELECT a.kind AS a_kind, a.list_pos AS a_pos, b.kind AS b_kind, b.list_pos AS b_
 FROM d a JOIN d b ON a.cell = b.cell AND (a.kind, a.list_pos) < (b.kind, b.list_pos)
 GROUP BY 1, 2, 3, 4"""
 
+_UPLOAD_CTES = """
+cleaned AS (
+    SELECT file_name, line_no, line,
+        CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\ufeff', '')
+             ELSE regexp_replace(line, '\r$', '') END AS clean
+    FROM ping_uploads
+),
+fielded AS (
+    SELECT *, string_split(clean, ',') AS f, len(string_split(clean, ',')) AS n FROM cleaned
+),
+parsed AS (
+    SELECT file_name, line_no, line, clean, n,
+        trim(f[1]) AS f0, trim(f[2]) AS f1, trim(f[3]) AS f2, trim(f[4]) AS f3, trim(f[5]) AS f4
+    FROM fielded
+),
+typed AS (
+    SELECT *,
+        regexp_full_match(f0, '(?i)TRK-[0-9]{6}') AS truck_ok,
+        CASE WHEN regexp_full_match(f1, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN try_strptime(replace(f1, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts,
+        CASE WHEN regexp_full_match(f2, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f2 AS DOUBLE) END AS lat,
+        CASE WHEN regexp_full_match(f3, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f3 AS DOUBLE) END AS lon,
+        (f4 = '' OR f4 = 'NaN') AS speed_unknown,
+        CASE WHEN regexp_full_match(f4, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f4 AS DOUBLE) END AS speed
+    FROM parsed
+),
+classified AS (
+    SELECT *,
+        CASE WHEN line_no = 1 THEN 'header'
+             WHEN trim(clean) = '' THEN 'blank'
+             WHEN n = 5 AND truck_ok AND ts IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+                  AND (speed_unknown OR speed IS NOT NULL) THEN 'valid'
+             ELSE 'invalid' END AS kind
+    FROM typed
+)"""
+
+INGEST_PING_UPLOADS_SQL = "WITH " + _UPLOAD_CTES.lstrip() + """
+SELECT file_name, line_no, upper(f0) AS truck_id, ts AS timestamp, lat AS latitude, lon AS longitude,
+    CASE WHEN speed_unknown THEN NULL ELSE speed END AS speed_kmh
+FROM classified WHERE kind = 'valid'"""
+
+UPLOAD_QUALITY_REPORT_SQL = "WITH " + _UPLOAD_CTES.lstrip() + """
+SELECT file_name, count(*)::BIGINT AS lines, count_if(kind = 'valid')::BIGINT AS valid,
+    count_if(kind = 'invalid')::BIGINT AS invalid, count_if(kind = 'blank')::BIGINT AS blank,
+    coalesce(bool_or(line_no = 1 AND clean = 'truck_id,timestamp,latitude,longitude,speed_kmh'), false) AS header_ok,
+    bool_or(suffix(line, chr(13))) AS crlf
+FROM classified GROUP BY file_name"""
+
+TRUCK_DAY_REPORT_SQL = _with(_GRID_CTES, _FEATURE_CTES, _SCORE_CTES) + """
+, """ + _FIX_PAIRS_CTES.strip() + """
+, dist AS (SELECT truck_id, date, sum(km) AS km FROM legs GROUP BY 1, 2),
+bounds AS (
+    SELECT truck_id, timestamp::DATE AS date, min(timestamp) AS first_ping, max(timestamp) AS last_ping,
+        avg(CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN latitude END) AS center_lat,
+        avg(CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN longitude END) AS center_lon
+    FROM gps_pings GROUP BY 1, 2
+)
+SELECT d.truck_id, d.date, d.severity, d.final_score, d.primary_reason, coalesce(x.km, 0.0) AS distance_km,
+    b.first_ping, b.last_ping, date_diff('second', b.first_ping, b.last_ping) / 60.0 AS span_minutes,
+    b.center_lat, b.center_lon
+FROM decisions d
+LEFT JOIN dist x ON x.truck_id = d.truck_id AND x.date = d.date
+LEFT JOIN bounds b ON b.truck_id = d.truck_id AND b.date = d.date"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "assign_cells": ASSIGN_CELLS_SQL,
@@ -645,4 +709,7 @@ REFERENCE_SQL = {
     "load_zone_catalog": LOAD_ZONE_CATALOG_SQL,
     "combine_locations": COMBINE_LOCATIONS_SQL,
     "zone_overlaps": ZONE_OVERLAPS_SQL,
+    "ingest_ping_uploads": INGEST_PING_UPLOADS_SQL,
+    "upload_quality_report": UPLOAD_QUALITY_REPORT_SQL,
+    "truck_day_report": TRUCK_DAY_REPORT_SQL,
 }

@@ -153,3 +153,34 @@ def test_map_layers_laws(spark, data_root):
     decisions = detection.decisions_for(spark, data_dir)
     flagged_days = {(r["truck_id"], r["date"]) for r in decisions.where("is_anomaly").collect()}
     assert {(r["truck_id"], r["date"]) for r in flagged} <= flagged_days
+
+
+def test_day_classifier_quality_law(spark, data_root):
+    from hexfleet.plans import models
+    from hexfleet.sources import store
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    scored = models.supervised_day_classifier(spark, data_dir).collect()
+    assert scored and all(0.0 <= r["p_anomaly"] <= 1.0 for r in scored)
+    assert all(r["predicted"] == (r["p_anomaly"] >= 0.5) for r in scored)
+    assert all(r["date"] >= dt.date(2025, 3, 20) for r in scored)
+    path = store.workspace(spark, store.dataset_tag(data_dir), "day_classifier") + "/test_metrics"
+    f1 = {r["model"]: r["f1"] for r in spark.read.parquet(path).collect()}
+    assert f1["classifier"] >= f1["detector"] - 0.05
+
+
+def test_isolation_forest_laws(spark, data_root):
+    from hexfleet.plans import models
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    scores = models.isolation_forest_day_scores(spark, data_dir)
+    rows = scores.collect()
+    days = detection.truck_day_features(spark, data_dir).count()
+    assert len(rows) == days == len({(r["truck_id"], r["date"]) for r in rows})
+    assert all(0.0 < r["anomaly_score"] <= 1.0 for r in rows)
+    labels = spark.read.parquet(os.path.join(data_dir, "day_labels.parquet"))
+    means = {
+        r["is_anomaly"]: r["m"]
+        for r in scores.join(labels, ["truck_id", "date"]).groupBy("is_anomaly").agg(F.avg("anomaly_score").alias("m")).collect()
+    }
+    assert means[True] > means[False]

@@ -23,3 +23,24 @@ def test_features_scan_reads_only_needed_columns(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     plan = plan_text(detection.truck_day_features(spark, data_dir))
     assert "received_at" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+
+
+def test_step_operators_compose_to_enrichment(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from hexfleet.operators import enrich, zones
+    from hexfleet.sources import tables
+
+    data_dir = os.path.join(data_root, "odd")
+    pings = tables.read_pings(spark, data_dir)
+    catalog = tables.read_zone_catalog(spark, data_dir)
+    stepwise = (
+        enrich.assign_cells(pings.withColumn("speed_kmh", F.when(~F.isnan("speed_kmh"), F.col("speed_kmh"))))
+        .transform(lambda df: enrich.classify_zones(df, zones.authorized_cells(catalog)))
+        .transform(lambda df: enrich.mark_restricted(df, zones.restricted_cells(catalog)))
+        .transform(enrich.add_time_parts)
+        .select(*enrich.ENRICHED_COLUMNS)
+    )
+    combined = enrich.enrich_pings(pings, catalog)
+    assert stepwise.exceptAll(combined).count() == 0
+    assert combined.exceptAll(stepwise).count() == 0
