@@ -15,6 +15,35 @@ from hexfleet.operators.movement import lat_lon_points, trajectories
 KEY = ["truck_id", "date"]
 
 
+def normal_days(enriched: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Distinct truck-days of the pings with no flagged decision (anti-join)."""
+    flagged = decisions.where(F.col("is_anomaly")).select(*KEY)
+    return enriched.select(*KEY).distinct().join(flagged, KEY, "left_anti")
+
+
+def pings_for_days(pings: DataFrame, days: DataFrame) -> DataFrame:
+    """The pings of the chosen truck-days (semi-join; pings are not widened)."""
+    dated = pings if "date" in pings.columns else pings.withColumn("date", F.to_date("timestamp"))
+    return dated.join(days.select(*KEY), KEY, "left_semi")
+
+
+# Map centre used when no high-severity day exists (latitude, longitude).
+DEFAULT_MAP_CENTER = (48.8566, 2.3522)
+
+
+def drilldown_center(pings: DataFrame, decisions: DataFrame, default=DEFAULT_MAP_CENTER) -> DataFrame:
+    """One row: mean position of the first high-severity day in key order, else ``default``."""
+    from hexfleet.operators.movement import trajectory_centers
+
+    first = decisions.where(F.col("severity") == "high").select(*KEY).orderBy(*KEY).limit(1)
+    centre = trajectory_centers(pings_for_days(pings, first))
+    anchor = pings.sparkSession.range(1).select(F.lit(1).alias("__one"))
+    return anchor.join(F.broadcast(centre.withColumn("__one", F.lit(1))), "__one", "left").select(
+        F.coalesce(F.col("center_lat"), F.lit(default[0])).alias("center_lat"),
+        F.coalesce(F.col("center_lon"), F.lit(default[1])).alias("center_lon"),
+    )
+
+
 def sample_days(days: DataFrame, size: int = 8, seed: int = 1) -> DataFrame:
     """Exactly ``min(size, rows)`` distinct days, chosen by a seeded hash of the key.
 
@@ -43,8 +72,7 @@ def overview_layer(pings: DataFrame, decisions: DataFrame, size: int = 8, seed:
         F.lit(None).cast("string").alias("primary_reason"),
     )
     chosen = flagged.unionByName(normal)
-    dated = pings if "date" in pings.columns else pings.withColumn("date", F.to_date("timestamp"))
-    tracks = trajectories(dated.join(chosen.select(*KEY), KEY, "left_semi"))
+    tracks = trajectories(pings_for_days(pings, chosen))
     joined = chosen.join(tracks, KEY, "inner")
     high = F.col("severity") == "high"
     first = F.get(F.col("points"), 0)
@@ -63,6 +91,5 @@ def overview_layer(pings: DataFrame, decisions: DataFrame, size: int = 8, seed:
 def drilldown_layer(pings: DataFrame, decisions: DataFrame) -> DataFrame:
     """Trajectories of high-severity days with score and reason; empty without any."""
     high = decisions.where(F.col("severity") == "high").select(*KEY, "final_score", "primary_reason")
-    dated = pings if "date" in pings.columns else pings.withColumn("date", F.to_date("timestamp"))
-    tracks = trajectories(dated.join(high.select(*KEY), KEY, "left_semi"))
+    tracks = trajectories(pings_for_days(pings, high))
     return high.join(tracks, KEY, "inner").select(*KEY, "final_score", "primary_reason", lat_lon_points().alias("points"))

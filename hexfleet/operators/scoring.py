@@ -159,6 +159,11 @@ def score_truck_days(
     return staged.select(*cols, *passthrough)
 
 
+def audit_trail(decisions: DataFrame, features: DataFrame) -> DataFrame:
+    """Decisions with the eight feature columns attached by (truck_id, date)."""
+    return decisions.select(*DECISION_COLUMNS).join(features.select(*KEY, *FEATURE_COLUMNS), KEY, "left")
+
+
 def detect_anomalies(enriched: DataFrame, config: DetectionConfig = DEFAULT_DETECTION, keep_unrounded: bool = False):
     """Features, fleet baseline and decisions from enriched pings, as one lazy plan.
 

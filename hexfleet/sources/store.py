@@ -145,3 +145,14 @@ def read_decisions_csv(spark: SparkSession, path: str) -> DataFrame:
 def evidence_from_json(col: str = "evidence_json"):
     """Parse evidence JSON text back into the evidence struct."""
     return F.from_json(F.col(col), EVIDENCE_JSON_SCHEMA)
+
+
+def read_results(spark: SparkSession, enriched_path: str, decisions_csv_path: str):
+    """(enriched pings, decisions) reloaded from published output.
+
+    Dates come back as DATE from the partition folders, evidence as a struct
+    parsed from its JSON text, and a missing restricted zone as NULL.
+    """
+    enriched = spark.read.parquet(enriched_path).withColumn("date", F.col("date").cast("date"))
+    decisions = read_decisions_csv(spark, decisions_csv_path).withColumn("evidence", evidence_from_json())
+    return enriched, decisions

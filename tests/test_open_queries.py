@@ -184,3 +184,18 @@ def test_isolation_forest_laws(spark, data_root):
         for r in scores.join(labels, ["truck_id", "date"]).groupBy("is_anomaly").agg(F.avg("anomaly_score").alias("m")).collect()
     }
     assert means[True] > means[False]
+
+
+def test_unflagged_days_and_drilldown_centre(spark, data_root):
+    from hexfleet.operators import maplayers
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    enriched = detection.enriched_pings(spark, data_dir)
+    decisions = detection.decisions_for(spark, data_dir)
+    via_pings = {tuple(r) for r in maplayers.normal_days(enriched, decisions).collect()}
+    via_decisions = {tuple(r) for r in reports.normal_days(spark, data_dir).collect()}
+    assert via_pings == via_decisions
+    centre = maplayers.drilldown_center(enriched, decisions).collect()
+    assert len(centre) == 1 and centre[0]["center_lat"] is not None
+    empty = decisions.where(F.lit(False))
+    assert tuple(maplayers.drilldown_center(enriched, empty).first()) == maplayers.DEFAULT_MAP_CENTER
