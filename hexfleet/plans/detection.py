@@ -225,7 +225,13 @@ def daily_incremental_detection(
     other dates are untouched.
     """
     target = F.lit(day).cast("date")
-    pings = tables.read_pings(spark, data_dir).where(F.to_date("timestamp") == target)
+    # A range on the raw timestamp (not a function of it) reaches the Parquet
+    # scan, so row groups of other days are skipped.
+    start = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(day).cast("date") + F.expr("INTERVAL 1 DAY")
+    pings = tables.read_pings(spark, data_dir).where(
+        (F.col("timestamp") >= start) & (F.col("timestamp") < end.cast("timestamp_ntz"))
+    )
     enriched = enrich_ops.enrich_pings(pings, tables.read_zone_catalog(spark, data_dir))
     features = feature_ops.truck_day_features(enriched)
     decisions = scoring_ops.score_truck_days(features, stored_p90, keep_features=True).select(
