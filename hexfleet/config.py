@@ -73,3 +73,22 @@ class ExecutionConfig:
 DEFAULT_GRID = GridSpec()
 DEFAULT_DETECTION = DetectionConfig()
 DEFAULT_EXECUTION = ExecutionConfig()
+
+
+BLOCK_SECONDS_CONF = "hexfleet.sequence.blockSeconds"
+BROADCAST_MAX_ROWS_CONF = "hexfleet.covers.broadcastMaxRows"
+
+
+def execution_config(spark) -> ExecutionConfig:
+    """Execution knobs, overridable per session with ``hexfleet.*`` settings.
+
+    ``hexfleet.sequence.blockSeconds`` narrows the time blocks of ordered per-day
+    work when one tracker id is very hot; ``hexfleet.covers.broadcastMaxRows``
+    moves the bound beyond which zone covers are joined without broadcasting.
+    """
+    block = spark.conf.get(BLOCK_SECONDS_CONF, None)
+    bound = spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
+    return ExecutionConfig(
+        broadcast_max_rows=int(bound) if bound else DEFAULT_EXECUTION.broadcast_max_rows,
+        sequence_block_seconds=int(block) if block else DEFAULT_EXECUTION.sequence_block_seconds,
+    )

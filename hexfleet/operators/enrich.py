@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from hexfleet.config import (
     DEFAULT_DETECTION,
-    DEFAULT_EXECUTION,
     DEFAULT_GRID,
     DetectionConfig,
     ExecutionConfig,
     GridSpec,
+    execution_config,
 )
 from hexfleet.functions.grid import add_cell
 from hexfleet.functions.numeric import nan_to_null
@@ -82,7 +82,7 @@ def enrich_pings(
     catalog: DataFrame,
     grid: GridSpec = DEFAULT_GRID,
     config: DetectionConfig = DEFAULT_DETECTION,
-    execution: ExecutionConfig = DEFAULT_EXECUTION,
+    execution: ExecutionConfig | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cell, authorized zone, restricted zone, hour and date for every ping.
@@ -90,6 +90,7 @@ def enrich_pings(
     One output row per input row, repeats included.  NaN speeds become NULL.
     ``keep`` names extra input columns (such as ``received_at``) to carry along.
     """
+    execution = execution or execution_config(pings.sparkSession)
     bound = cover_row_bound(catalog, config)
     lookup = zone_lookup(catalog, grid, config)
     if bound <= execution.broadcast_max_rows:

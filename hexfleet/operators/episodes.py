@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexfleet.config import DEFAULT_DETECTION, DEFAULT_EXECUTION, DetectionConfig, ExecutionConfig
+from hexfleet.config import DEFAULT_DETECTION, DetectionConfig, ExecutionConfig
 from hexfleet.functions.timeparts import minutes_between
 from hexfleet.operators.enrich import NO_VIOLATION, UNKNOWN_ZONE, dwell
-from hexfleet.operators.sequence import consecutive_pairs, label_runs
+from hexfleet.operators.sequence import block_width, consecutive_pairs, label_runs
 
 KEY = ["truck_id", "date"]
 ORDER = ["timestamp", "latitude", "longitude"]
 
 
-def restricted_zone_visits(enriched: DataFrame, execution: ExecutionConfig = DEFAULT_EXECUTION) -> DataFrame:
+def restricted_zone_visits(enriched: DataFrame, execution: ExecutionConfig | None = None) -> DataFrame:
     """Visits: maximal runs of consecutive pings with the same restricted zone."""
     runs = label_runs(
         enriched,
@@ -28,7 +28,7 @@ def restricted_zone_visits(enriched: DataFrame, execution: ExecutionConfig = DEF
         ORDER,
         F.col("restricted_violation"),
         payload=["speed_kmh"],
-        block_seconds=execution.sequence_block_seconds,
+        block_seconds=block_width(execution),
     )
     visits = (
         runs.where(F.col("run_state") != F.lit(NO_VIOLATION))
@@ -52,12 +52,12 @@ def restricted_zone_visits(enriched: DataFrame, execution: ExecutionConfig = DEF
 def unknown_dwell_episodes(
     enriched: DataFrame,
     config: DetectionConfig = DEFAULT_DETECTION,
-    execution: ExecutionConfig = DEFAULT_EXECUTION,
+    execution: ExecutionConfig | None = None,
 ) -> DataFrame:
     """Stops outside authorized zones: maximal runs of consecutive dwell pings."""
     state = dwell(F.col("zone"), F.col("speed_kmh"), config)
     runs = label_runs(
-        enriched, KEY, ORDER, state, payload=["speed_kmh", "zone"], block_seconds=execution.sequence_block_seconds
+        enriched, KEY, ORDER, state, payload=["speed_kmh", "zone"], block_seconds=block_width(execution)
     )
     episodes = (
         runs.where(F.col("run_state"))
@@ -81,7 +81,7 @@ def unknown_dwell_episodes(
     )
 
 
-def zone_transition_matrix(enriched: DataFrame, execution: ExecutionConfig = DEFAULT_EXECUTION) -> DataFrame:
+def zone_transition_matrix(enriched: DataFrame, execution: ExecutionConfig | None = None) -> DataFrame:
     """Origin-destination counts between consecutive authorized-zone visits.
 
     Unknown-zone pings are dropped first; a transition is a consecutive pair of
@@ -89,7 +89,7 @@ def zone_transition_matrix(enriched: DataFrame, execution: ExecutionConfig = DEF
     consecutive collapsed visits.
     """
     known = enriched.where(F.col("zone") != F.lit(UNKNOWN_ZONE))
-    pairs = consecutive_pairs(known, KEY, ORDER, payload=["zone"], block_seconds=execution.sequence_block_seconds)
+    pairs = consecutive_pairs(known, KEY, ORDER, payload=["zone"], block_seconds=block_width(execution))
     moves = pairs.where(F.col("prev.zone") != F.col("cur.zone")).select(
         *KEY, F.col("prev.zone").alias("from_zone"), F.col("cur.zone").alias("to_zone")
     )

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexfleet.config import DEFAULT_DETECTION, DEFAULT_EXECUTION, DetectionConfig, ExecutionConfig
+from hexfleet.config import DEFAULT_DETECTION, DetectionConfig, ExecutionConfig
 from hexfleet.functions.geo import haversine_km
 from hexfleet.functions.grid import valid_position
 from hexfleet.functions.timeparts import minutes_between
-from hexfleet.operators.sequence import consecutive_pairs
+from hexfleet.operators.sequence import block_width, consecutive_pairs
 
 KEY = ["truck_id", "date"]
 TRACK_ORDER = ["timestamp", "latitude", "longitude"]
@@ -25,11 +25,11 @@ def with_date(pings: DataFrame) -> DataFrame:
     return pings if "date" in pings.columns else pings.withColumn("date", F.to_date("timestamp"))
 
 
-def fix_pairs(pings: DataFrame, execution: ExecutionConfig = DEFAULT_EXECUTION) -> DataFrame:
+def fix_pairs(pings: DataFrame, execution: ExecutionConfig | None = None) -> DataFrame:
     """Consecutive valid fixes per truck-day with their great-circle distance ``km``
     and time gap ``gap_s`` in seconds."""
     fixes = with_date(pings).where(valid_position(F.col("latitude"), F.col("longitude")))
-    pairs = consecutive_pairs(fixes, KEY, TRACK_ORDER, block_seconds=execution.sequence_block_seconds)
+    pairs = consecutive_pairs(fixes, KEY, TRACK_ORDER, block_seconds=block_width(execution))
     return pairs.select(
         *KEY,
         haversine_km(F.col("prev.latitude"), F.col("prev.longitude"), F.col("cur.latitude"), F.col("cur.longitude"))
@@ -41,7 +41,7 @@ def fix_pairs(pings: DataFrame, execution: ExecutionConfig = DEFAULT_EXECUTION)
 def truck_day_distance(
     pings: DataFrame,
     config: DetectionConfig = DEFAULT_DETECTION,
-    execution: ExecutionConfig = DEFAULT_EXECUTION,
+    execution: ExecutionConfig | None = None,
 ) -> DataFrame:
     """Distance between consecutive valid fixes, and moving and stopped ping counts."""
     dated = with_date(pings)
@@ -58,7 +58,7 @@ def truck_day_distance(
 
 
 def implied_speed_violations(
-    pings: DataFrame, max_kmh: float = 200.0, execution: ExecutionConfig = DEFAULT_EXECUTION
+    pings: DataFrame, max_kmh: float = 200.0, execution: ExecutionConfig | None = None
 ) -> DataFrame:
     """Per truck-day: consecutive fix pairs, physically impossible jumps and the largest jump."""
     pairs = fix_pairs(pings, execution)
@@ -94,7 +94,7 @@ def shift_bounds(pings: DataFrame, config: DetectionConfig = DEFAULT_DETECTION)
 def day_summary(
     pings: DataFrame,
     config: DetectionConfig = DEFAULT_DETECTION,
-    execution: ExecutionConfig = DEFAULT_EXECUTION,
+    execution: ExecutionConfig | None = None,
 ) -> DataFrame:
     """Shift bounds, centre and distance of every truck-day from two passes over pings.
 

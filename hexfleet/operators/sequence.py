@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexfleet.config import DEFAULT_EXECUTION
+from hexfleet.config import execution_config
 from hexfleet.functions.timeparts import wall_clock_seconds
 
 BLOCK = "__blk"
@@ -34,10 +34,17 @@ def _unique(cols: list[str]) -> list[str]:
     return seen
 
 
-def _with_block(df: DataFrame, time_col: str, block_seconds: int) -> DataFrame:
+def _with_block(df: DataFrame, time_col: str, block_seconds: int | None) -> DataFrame:
+    if block_seconds is None:
+        block_seconds = execution_config(df.sparkSession).sequence_block_seconds
     return df.withColumn(BLOCK, F.floor(wall_clock_seconds(F.col(time_col)) / F.lit(block_seconds)))
 
 
+def block_width(execution) -> int | None:
+    """Block width of an explicit execution config, or None to read the session setting."""
+    return execution.sequence_block_seconds if execution is not None else None
+
+
 def _null_flag(c: str) -> str:
     return f"__null_{c}"
 
@@ -59,7 +66,7 @@ def consecutive_pairs(
     keys: list[str],
     order: list[str],
     payload: list[str] = (),
-    block_seconds: int = DEFAULT_EXECUTION.sequence_block_seconds,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Every pair of consecutive rows per key as ``keys, prev, cur``.
 
@@ -98,7 +105,7 @@ def label_runs(
     order: list[str],
     state: Column,
     payload: list[str] = (),
-    block_seconds: int = DEFAULT_EXECUTION.sequence_block_seconds,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Tag each row with the run of equal ``state`` values it belongs to.
 

@@ -80,3 +80,16 @@ def test_runs_match_brute_force(spark, block_seconds):
     assert sorted((tuple(r) for r in got.collect()), key=str) == brute_runs(data)
     starts = labelled.where("is_run_start").count()
     assert starts == len(brute_runs(data))
+
+
+def test_block_width_from_session_setting(spark):
+    data = rows(4)
+    df = spark.createDataFrame(data, SCHEMA)
+    spark.conf.set("hexfleet.sequence.blockSeconds", "120")
+    try:
+        got = consecutive_pairs(df, ["k"], ["ts", "lat"], payload=["zone"]).select(
+            "k", "prev.ts", "prev.lat", "prev.zone", "cur.ts", "cur.lat", "cur.zone"
+        )
+        assert sorted((tuple(r) for r in got.collect()), key=str) == brute_pairs(data)
+    finally:
+        spark.conf.unset("hexfleet.sequence.blockSeconds")
