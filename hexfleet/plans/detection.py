@@ -37,7 +37,8 @@ ENRICHED_SCHEMA = T.StructType(
 )
 
 
-def _out(spark: SparkSession, data_dir: str, name: str) -> str:
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job publishes table ``name`` for the input folder ``data_dir``."""
     return store.workspace(spark, store.dataset_tag(data_dir), name)
 
 
@@ -86,8 +87,8 @@ def load_zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the authorized and restricted location tables in catalog order."""
     catalog = tables.read_zone_catalog(spark, data_dir)
     entries = zone_ops.catalog_entries(catalog)
-    auth_path = _out(spark, data_dir, "zones_authorized")
-    restr_path = _out(spark, data_dir, "zones_restricted")
+    auth_path = output_path(spark, data_dir, "zones_authorized")
+    restr_path = output_path(spark, data_dir, "zones_restricted")
     store.write_parquet(zone_ops.authorized_locations(catalog), auth_path)
     store.write_parquet(zone_ops.restricted_zones(catalog), restr_path)
     auth = spark.read.parquet(auth_path).select(
@@ -138,7 +139,7 @@ def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_enriched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched ping table partitioned by date and return it read back."""
-    path = _out(spark, data_dir, "enriched_pings")
+    path = output_path(spark, data_dir, "enriched_pings")
     store.write_parquet(enriched_pings(spark, data_dir), path, partition_by=["date"])
     return store.read_parquet(spark, path, ENRICHED_SCHEMA)
 
@@ -180,22 +181,22 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline of this run and the decision table with its audit features, and
     returns the decision table read back.
     """
-    enriched_path = _out(spark, data_dir, "enriched_pings")
+    enriched_path = output_path(spark, data_dir, "enriched_pings")
     store.write_parquet(enriched_pings(spark, data_dir), enriched_path, partition_by=["date"])
     enriched = store.read_parquet(spark, enriched_path, ENRICHED_SCHEMA)
 
-    features_path = _out(spark, data_dir, "truck_day_features")
+    features_path = output_path(spark, data_dir, "truck_day_features")
     store.write_parquet(feature_ops.truck_day_features(enriched), features_path)
     features = spark.read.parquet(features_path)
 
-    baseline_path = _out(spark, data_dir, "fleet_baseline")
+    baseline_path = output_path(spark, data_dir, "fleet_baseline")
     store.write_parquet(
         baseline_ops.fleet_baseline(features).withColumn("computed_at", F.current_timestamp()).coalesce(1),
         baseline_path,
     )
     baseline = spark.read.parquet(baseline_path)
 
-    decisions_path = _out(spark, data_dir, "decisions")
+    decisions_path = output_path(spark, data_dir, "decisions")
     store.write_parquet(
         scoring_ops.score_truck_days(features, baseline, keep_features=True), decisions_path, partition_by=["date"]
     )
@@ -208,7 +209,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write decisions as a headered CSV folder (evidence as JSON) and read them back."""
-    path = _out(spark, data_dir, "decisions_csv")
+    path = output_path(spark, data_dir, "decisions_csv")
     store.write_decisions_csv(decisions_for(spark, data_dir), path)
     return store.read_decisions_csv(spark, path)
 
@@ -238,7 +239,7 @@ def daily_incremental_detection(
         "truck_id", "is_anomaly", "severity", "primary_reason", "rule_score", "statistical_score",
         "final_score", "n_pings", "restricted_ping_count", "off_hours_pings", "dwell_unknown_pings", "date",
     )
-    path = _out(spark, data_dir, "decision_table")
+    path = output_path(spark, data_dir, "decision_table")
     (
         decisions.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

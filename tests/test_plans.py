@@ -44,3 +44,27 @@ def test_step_operators_compose_to_enrichment(spark, data_root):
     combined = enrich.enrich_pings(pings, catalog)
     assert stepwise.exceptAll(combined).count() == 0
     assert combined.exceptAll(stepwise).count() == 0
+
+
+def test_decisions_ignore_input_order_and_partitioning(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from hexfleet.operators.enrich import enrich_pings
+    from hexfleet.operators.scoring import detect_anomalies
+    from hexfleet.sources import tables
+
+    data_dir = os.path.join(data_root, "odd")
+    pings = tables.read_pings(spark, data_dir)
+    catalog = tables.read_zone_catalog(spark, data_dir)
+    shuffled = pings.orderBy(F.rand(5)).repartition(11)
+    a, _ = detect_anomalies(enrich_pings(pings, catalog))
+    b, _ = detect_anomalies(enrich_pings(shuffled, catalog))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_cli_lists_every_plan_job():
+    from hexfleet.__main__ import jobs
+
+    names = set(jobs())
+    assert {"detect_anomalies", "evaluate_detection", "route_legs", "dwell_hotspot_clusters"} <= names
+    assert "decisions_for" not in names
