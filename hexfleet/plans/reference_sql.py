@@ -659,6 +659,45 @@ FROM decisions d
 LEFT JOIN dist x ON x.truck_id = d.truck_id AND x.date = d.date
 LEFT JOIN bounds b ON b.truck_id = d.truck_id AND b.date = d.date"""
 
+ROUTE_PLAN_ADHERENCE_SQL = _with(_GRID_CTES) + """
+, stops AS (
+    SELECT route_id, seq, min(truck_id) AS truck_id, min(service_date) AS service_date,
+        min(trim(stop_name)) AS stop_name,
+        min(CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN struct_pack(lat := lat, lon := lon) END) AS pos
+    FROM route_stops GROUP BY route_id, seq
+),
+stop_frac AS (
+    SELECT *, (sqrt(3) / 3 * (6371000 * radians(pos.lon - 8.371) * cos(radians(47.214)))
+            - (6371000 * radians(pos.lat - 47.214)) / 3) / 200 AS qf,
+        (2.0 / 3 * (6371000 * radians(pos.lat - 47.214))) / 200 AS rf
+    FROM stops
+),
+stop_cells AS (
+    SELECT route_id, seq, truck_id, service_date, stop_name, pos,
+        CAST(CASE WHEN dq > dr AND dq > ds THEN -rr - sr ELSE qr END AS BIGINT) AS sq,
+        CAST(CASE WHEN NOT (dq > dr AND dq > ds) AND dr > ds THEN -qr - sr ELSE rr END AS BIGINT) AS sr2
+    FROM (
+        SELECT *, abs(qr - qf) AS dq, abs(rr - rf) AS dr, abs(sr - (-qf - rf)) AS ds
+        FROM (SELECT *, floor(qf + 0.5) AS qr, floor(rf + 0.5) AS rr, floor(-qf - rf + 0.5) AS sr FROM stop_frac)
+    )
+),
+ping_axes AS (
+    SELECT truck_id, timestamp::DATE AS date, timestamp,
+        (cell // 2147483648) - 1073741824 AS pq, (cell % 2147483648) - 1073741824 AS pr
+    FROM grid_cells WHERE cell IS NOT NULL
+),
+hits AS (
+    SELECT s.route_id, s.seq, min(p.timestamp) AS first_visit
+    FROM stop_cells s JOIN ping_axes p ON p.truck_id = s.truck_id AND p.date = s.service_date
+    WHERE s.pos IS NOT NULL
+      AND greatest(abs(p.pq - s.sq), abs(p.pr - s.sr2), abs(p.pq - s.sq + p.pr - s.sr2)) <= 3
+    GROUP BY 1, 2
+)
+SELECT s.route_id, s.seq, s.stop_name,
+    CASE WHEN s.pos IS NULL THEN NULL ELSE h.first_visit IS NOT NULL END AS visited,
+    h.first_visit
+FROM stop_cells s LEFT JOIN hits h ON h.route_id = s.route_id AND h.seq = s.seq"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "assign_cells": ASSIGN_CELLS_SQL,
@@ -712,4 +751,5 @@ REFERENCE_SQL = {
     "ingest_ping_uploads": INGEST_PING_UPLOADS_SQL,
     "upload_quality_report": UPLOAD_QUALITY_REPORT_SQL,
     "truck_day_report": TRUCK_DAY_REPORT_SQL,
+    "route_plan_adherence": ROUTE_PLAN_ADHERENCE_SQL,
 }
