@@ -28,11 +28,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``hexfleet`` importable in executor Python workers (once per application).
 
     Stages that run pandas code on executors (the isolation forest, stateful
-    stream alerts) pickle functions from this package by reference, so the
-    package is zipped and distributed with ``addPyFile``.
+    stream alerts) pickle functions from this package by reference.  On a
+    cluster the package is part of the deployment (``spark-submit --py-files``
+    or an installed wheel); a local session gets it zipped and distributed with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import hexfleet
 
