@@ -140,7 +140,7 @@ def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_enriched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched ping table partitioned by date and return it read back."""
     path = output_path(spark, data_dir, "enriched_pings")
-    store.write_parquet(enriched_pings(spark, data_dir), path, partition_by=["date"])
+    store.write_enriched(enriched_pings(spark, data_dir), path)
     return store.read_parquet(spark, path, ENRICHED_SCHEMA)
 
 
@@ -182,7 +182,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the decision table read back.
     """
     enriched_path = output_path(spark, data_dir, "enriched_pings")
-    store.write_parquet(enriched_pings(spark, data_dir), enriched_path, partition_by=["date"])
+    store.write_enriched(enriched_pings(spark, data_dir), enriched_path)
     enriched = store.read_parquet(spark, enriched_path, ENRICHED_SCHEMA)
 
     features_path = output_path(spark, data_dir, "truck_day_features")
@@ -197,9 +197,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = spark.read.parquet(baseline_path)
 
     decisions_path = output_path(spark, data_dir, "decisions")
-    store.write_parquet(
-        scoring_ops.score_truck_days(features, baseline, keep_features=True), decisions_path, partition_by=["date"]
-    )
+    store.write_decisions(scoring_ops.score_truck_days(features, baseline, keep_features=True), decisions_path)
     return (
         spark.read.parquet(decisions_path)
         .withColumn("date", F.col("date").cast("date"))

@@ -71,6 +71,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_enriched(enriched: DataFrame, path: str) -> None:
+    """Publish enriched pings as Parquet partitioned by date, replacing earlier output.
+
+    Readers that filter on date then read only the matching folders.
+    """
+    write_parquet(enriched, path, partition_by=["date"])
+
+
+def write_decisions(decisions: DataFrame, path: str) -> None:
+    """Publish the decision table (decisions plus features) as Parquet by date."""
+    write_parquet(decisions, path, partition_by=["date"])
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a published table back with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

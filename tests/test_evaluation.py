@@ -9,7 +9,8 @@ LABELS = "truck_id STRING, date DATE, is_anomaly BOOLEAN, anomaly_type STRING"
 
 
 def test_golden_confusion_matrix(spark):
-    # 261 normal days, 14 off-hours and 18 off-route days caught, 7 restricted days missed.
+    # Made-up decisions and labels with the published confusion counts: 261 normal days,
+    # 14 off-hours and 18 off-route days caught, 7 restricted-zone days missed.
     day = dt.date(2025, 3, 3)
     groups = [(261, False, False, None), (14, True, True, "off_hours"), (18, True, True, "off_route"),
               (7, False, True, "restricted_zone")]

@@ -12,6 +12,7 @@ SCHEMA = "k STRING, ts TIMESTAMP_NTZ, lat DOUBLE, zone STRING"
 
 
 def rows(seed: int, n: int = 600):
+    """Made-up rows: one hot key, tied timestamps, NULL positions and states, repeats."""
     rnd = random.Random(seed)
     base = dt.datetime(2025, 3, 3, 6, 0, 0)
     out = []
