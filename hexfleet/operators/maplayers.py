@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexfleet.operators.movement import lat_lon_points, trajectories
+from hexfleet.operators.movement import lat_lon_points, trajectories, trajectory_centers
 
 KEY = ["truck_id", "date"]
 
@@ -33,8 +33,6 @@ DEFAULT_MAP_CENTER = (48.8566, 2.3522)
 
 def drilldown_center(pings: DataFrame, decisions: DataFrame, default=DEFAULT_MAP_CENTER) -> DataFrame:
     """One row: mean position of the first high-severity day in key order, else ``default``."""
-    from hexfleet.operators.movement import trajectory_centers
-
     first = decisions.where(F.col("severity") == "high").select(*KEY).orderBy(*KEY).limit(1)
     centre = trajectory_centers(pings_for_days(pings, first))
     anchor = pings.sparkSession.range(1).select(F.lit(1).alias("__one"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hexfleet.config import DEFAULT_DETECTION, DetectionConfig
 from hexfleet.functions.numeric import round_half_up
 from hexfleet.operators.baseline import fleet_baseline
-from hexfleet.operators.features import FEATURE_COLUMNS, KEY
+from hexfleet.operators.features import FEATURE_COLUMNS, KEY, truck_day_features
 
 DECISION_COLUMNS = [
     "truck_id",
@@ -172,8 +172,6 @@ def detect_anomalies(enriched: DataFrame, config: DetectionConfig = DEFAULT_DETE
     this plan aggregates pings twice; jobs use ``plans.detection.decisions_of``,
     which materialises the features once in the checkpoint directory.
     """
-    from hexfleet.operators.features import truck_day_features
-
     features = truck_day_features(enriched, config)
     baseline = fleet_baseline(features)
     decisions = score_truck_days(

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.operators import activity, episodes, evaluation, movement, quality, reports
-from hexfleet.plans.detection import decisions_for, enriched_pings
+from hexfleet.operators import activity, episodes, evaluation, maplayers, movement, quality, reports
+from hexfleet.plans.detection import decisions_for, decisions_of, enriched_pings
 from hexfleet.sources import tables
 from hexfleet.sources.uploads import upload_quality_report as _upload_quality
 
@@ -101,9 +101,7 @@ def normal_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_normal_days(spark: SparkSession, data_dir: str, size: int = 8, seed: int = 1) -> DataFrame:
     """A repeatable sample of normal truck-days, chosen by a seeded hash of the key."""
-    from hexfleet.operators.maplayers import sample_days
-
-    return sample_days(normal_days(spark, data_dir), size, seed)
+    return maplayers.sample_days(normal_days(spark, data_dir), size, seed)
 
 
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +112,6 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def restricted_zone_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per restricted zone: pings, trucks, truck-days and rule-flagged days."""
     enriched = enriched_pings(spark, data_dir)
-    from hexfleet.plans.detection import decisions_of
-
     decisions, _ = decisions_of(enriched)
     return reports.restricted_zone_incidents(enriched, decisions)
 
