@@ -63,6 +63,7 @@ def truck_risk_ranking(decisions: DataFrame, top: int = 20) -> DataFrame:
     )
     order = [F.col("flagged_days").desc(), F.col("high_days").desc(), F.col("truck_id").asc()]
     top_rows = per_truck.orderBy(*order).limit(top)
+    # The numbering window sees only the ``top`` rows left after the limit.
     return top_rows.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "truck_id",
