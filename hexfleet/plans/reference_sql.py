@@ -358,10 +358,10 @@ SELECT c.truck_id, c.date, coalesce((SELECT sum(km) FROM legs l WHERE l.truck_id
 FROM counts c"""
 
 IMPLIED_SPEED_VIOLATIONS_SQL = "WITH " + _FIX_PAIRS_CTES + """
-, judged AS (SELECT *, km > 0 AND (gap_s = 0 OR km / (gap_s / 3600.0) > 200) AS jump FROM legs)
+, graded_legs AS (SELECT *, km > 0 AND (gap_s = 0 OR km / (gap_s / 3600.0) > 200) AS jump FROM legs)
 SELECT truck_id, date, count(*)::BIGINT AS pairs, coalesce(count_if(jump), 0)::BIGINT AS jumps,
     max(CASE WHEN jump THEN km END) AS max_jump_km
-FROM judged GROUP BY 1, 2"""
+FROM graded_legs GROUP BY 1, 2"""
 
 SHIFT_BOUNDS_SQL = """
 SELECT truck_id, timestamp::DATE AS date, min(timestamp) AS first_ping, max(timestamp) AS last_ping,
