@@ -68,3 +68,49 @@ def test_cli_lists_every_plan_job():
     names = set(jobs())
     assert {"detect_anomalies", "evaluate_detection", "route_legs", "dwell_hotspot_clusters"} <= names
     assert "decisions_for" not in names
+
+
+def test_shuffled_zone_lookup_beyond_the_broadcast_bound(spark, data_root):
+    from hexfleet.operators.enrich import enrich_pings
+    from hexfleet.sources import tables
+
+    data_dir = os.path.join(data_root, "odd")
+    pings = tables.read_pings(spark, data_dir)
+    catalog = tables.read_zone_catalog(spark, data_dir)
+    broadcast = enrich_pings(pings, catalog)
+    spark.conf.set("hexfleet.covers.broadcastMaxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich_pings(pings, catalog)
+        plan = plan_text(shuffled)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    finally:
+        spark.conf.unset("hexfleet.covers.broadcastMaxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_published_results_reload_with_types(spark, data_root):
+    from hexfleet.plans import detection
+    from hexfleet.sources import store
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    detection.publish_enriched_pings(spark, data_dir)
+    detection.export_decisions(spark, data_dir)
+    enriched, decisions = store.read_results(
+        spark,
+        detection.output_path(spark, data_dir, "enriched_pings"),
+        detection.output_path(spark, data_dir, "decisions_csv"),
+    )
+    assert dict(enriched.dtypes)["date"] == "date" and dict(decisions.dtypes)["date"] == "date"
+    assert dict(decisions.dtypes)["evidence"].startswith("struct<restricted_violation")
+    assert decisions.count() == detection.decisions_for(spark, data_dir).count()
+
+
+def test_cli_runs_a_job(spark, data_root, capsys):
+    from hexfleet.__main__ import main
+
+    assert main(["route_legs", os.path.join(data_root, "sf0.001"), "--show", "2"]) == 0
+    assert "route_id" in capsys.readouterr().out
