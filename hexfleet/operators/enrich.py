@@ -91,36 +91,19 @@ def enrich_pings(
     ``keep`` names extra input columns (such as ``received_at``) to carry along.
     """
     execution = execution or execution_config(pings.sparkSession)
-    bound = cover_row_bound(catalog, config)
-    lookup = zone_lookup(catalog, grid, config)
-    if bound <= execution.broadcast_max_rows:
-        lookup = F.broadcast(lookup)
+    use_broadcast = cover_row_bound(catalog, config) <= execution.broadcast_max_rows
+    auth = authorized_cells(catalog, grid, config)
+    restr = restricted_cells(catalog, grid, config)
     base = pings.withColumn("speed_kmh", nan_to_null(F.col("speed_kmh")))
-    joined = assign_cells(base, grid).join(lookup, "cell", "left")
-    zone = F.coalesce(F.col("__auth_zone"), F.lit(UNKNOWN_ZONE))
-    enriched = joined.select(
-        *[c for c in joined.columns if c not in ("__auth_zone", "__restricted_zone")],
-        zone.alias("zone"),
-        F.substring_index(zone, ":", 1).alias("zone_type"),
-        F.coalesce(F.col("__restricted_zone"), F.lit(NO_VIOLATION)).alias("restricted_violation"),
-        F.hour("timestamp").alias("hour"),
-        F.to_date("timestamp").alias("date"),
+    enriched = (
+        assign_cells(base, grid)
+        .transform(lambda df: classify_zones(df, auth, use_broadcast))
+        .transform(lambda df: mark_restricted(df, restr, use_broadcast))
+        .transform(add_time_parts)
     )
     return enriched.select(*ENRICHED_COLUMNS, *keep)
 
 
-def zone_lookup(
-    catalog: DataFrame, grid: GridSpec = DEFAULT_GRID, config: DetectionConfig = DEFAULT_DETECTION
-) -> DataFrame:
-    """Both covers as one table unique on ``cell``: its authorized and restricted labels.
-
-    Pings then need a single hash probe for both lookups.
-    """
-    auth = authorized_cells(catalog, grid, config).select("cell", F.col("zone").alias("__auth_zone"))
-    restr = restricted_cells(catalog, grid, config).select("cell", F.col("zone").alias("__restricted_zone"))
-    return auth.join(restr, "cell", "full_outer")
-
-
 def off_hours(hour_col, config: DetectionConfig = DEFAULT_DETECTION):
     """Hours strictly before the shift start or strictly after the shift end."""
     return (hour_col < F.lit(config.work_start_hour)) | (hour_col > F.lit(config.work_end_hour))
