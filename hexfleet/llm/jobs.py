@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.llm import bpe, chat, langid, secrets, toxicity
+from hexfleet.llm import bpe, chat, decontamination, langid, secrets, topk, toxicity
 from hexfleet.llm.rows import held_out
 from hexfleet.session import ship_package
 
@@ -76,3 +76,17 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id"))
     model = toxicity.learn_toxicity(docs, labels)
     return toxicity.score_toxicity(docs.withColumn("held_out", held_out("doc_id")), model).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings of highest inner product for every hundredth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = topk.quantised(embeddings, "vec_id", "embedding", scale=1024)
+    return topk.top_k(vectors, vectors.filter(F.col("id") % 100 == 0), k=10)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the window that shows it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", F.inline("leaks"))
