@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.llm import bpe, chat, decontamination, langid, secrets, topk, toxicity
+from hexfleet.llm import bpe, chat, decontamination, langid, passages, secrets, topk, toxicity
 from hexfleet.llm.rows import held_out
 from hexfleet.session import ship_package
 
@@ -90,3 +90,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", F.inline("leaks"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of fifty words that an earlier document holds out of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return passages.drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -53,3 +53,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     shorter text's words as one; none without words."""
     words = word_hashes(text)
     return np.unique(run_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every run of ``width`` values."""
+    n, size = len(values) - width + 1, 1
+    if n <= 0:
+        return values[:0]
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[:n], values[width - size :][:n])
