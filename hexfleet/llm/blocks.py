@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows without an id come after all others.
@@ -30,13 +30,14 @@ def group_count(docs: DataFrame) -> int:
     return GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
+def in_blocks(docs: DataFrame, key: str, text: str | Column) -> DataFrame:
     """(block, id, text) of every row; null ids become ``LAST``."""
+    text = F.col(text) if isinstance(text, str) else text
     row_id = F.coalesce(F.col(key).cast("long"), F.lit(LAST))
     return docs.select(
         F.pmod(F.xxhash64(row_id, F.length(text)), F.lit(group_count(docs))).cast("int").alias("block"),
         row_id.alias("id"),
-        F.col(text).alias("text"),
+        text.alias("text"),
     )
 
 
@@ -102,3 +103,10 @@ def held_twice(found: list[np.ndarray]) -> np.ndarray:
     """The values that at least two of the arrays hold; each holds a value once."""
     values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
     return values[counts > 1]
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the values are in ``known``, an array in ascending order."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.searchsorted(known, values).clip(max=len(known) - 1)] == values

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.llm import bpe, chat, decontamination, langid, passages, secrets, topk, toxicity
+from hexfleet.llm import bpe, chat, decontamination, langid, passages, secrets, substrings, topk, toxicity
 from hexfleet.llm.rows import held_out
 from hexfleet.session import ship_package
 
@@ -96,3 +96,11 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of fifty words that an earlier document holds out of every document."""
     docs = read_table(spark, data_dir, "documents")
     return passages.drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut strings of fifty bytes that an earlier document holds out of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return substrings.drop_repeated_substrings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexfleet.llm.blocks import flat, held_twice, in_blocks, own_id, shared_signatures
+from hexfleet.llm.blocks import among, flat, held_twice, in_blocks, own_id, shared_signatures
 from hexfleet.llm.shingles import run_hashes, window_minima, word_hashes
 
 WINDOW = 50
@@ -55,7 +55,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         known = np.union1d(flat(common, "signatures"), held_twice([np.unique(p) for p in probes]))
         ids, one, two = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         for doc_id, w, p in zip(block["id"].to_pylist(), words, probes):
-            at = np.flatnonzero(np.isin(p, known))
+            at = np.flatnonzero(among(p, known))
             if len(at):
                 one.append(run_hashes(w, WINDOW)[at])
                 two.append(run_hashes(w, WINDOW, SECOND)[at])
