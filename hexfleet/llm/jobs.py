@@ -8,13 +8,15 @@ operator made so that results can be compared cheaply.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.llm import bpe, chat, decontamination, langid, passages, secrets, substrings, topk, toxicity
+from hexfleet.llm import bpe, chat, decontamination, langid, near_copies, passages, secrets, substrings, topk, toxicity
 from hexfleet.llm.rows import held_out
 from hexfleet.session import ship_package
+from hexfleet.sources.store import workspace
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -25,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run's tables, in the shared workspace."""
+    return workspace(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations as chat text and report what parsing that text gives back."""
     return chat.read_back(chat.format_conversations(conversations))
@@ -104,3 +111,8 @@ def drop_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return substrings.drop_repeated_substrings(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    return near_copies.link_near_copies(read_table(spark, data_dir, "documents"))
