@@ -29,11 +29,11 @@ def neighbour_edges(cells: DataFrame) -> DataFrame:
     return candidates.join(cells.select(F.col("cell").alias("dst")), "dst", "left_semi")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(cell, component) where component is the smallest cell of its component."""
     edges = checkpointed(edges)
     labels = checkpointed(vertices.select("cell", F.col("cell").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         via_edges = edges.join(labels.withColumnRenamed("cell", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("nbr_label")
         )
@@ -53,8 +53,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
         labels = updated.select("cell", F.col("new_label").alias("label"))
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def dwell_hotspot_clusters(
