@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from hexfleet.llm.blocks import among, flat, held_twice, in_blocks, own_id, shared_signatures
+from hexfleet.llm.rows import stored
 from hexfleet.llm.shingles import SIMILARITY, shingle_set
 from hexfleet.operators.clusters import connected_components
-from hexfleet.sources.store import checkpointed
 
 PART, WHOLE = SIMILARITY
 
@@ -111,7 +111,7 @@ def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_copy_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets (id, shingles) that give all their components."""
-    prefixes = checkpointed(grouped_prefixes(sets))
+    prefixes = stored(grouped_prefixes(sets))
     members = prefixes.select("id", "n", "grp").distinct()
     # Another order in each list: a group meets many others, and few links join most copies.
     in_list = Window.partitionBy("shingle").orderBy(F.xxhash64("grp", "shingle"))
@@ -120,9 +120,9 @@ def near_copy_links(sets: DataFrame) -> DataFrame:
     neighbours = groups.select(F.lag("grp").over(in_list).alias("a"), F.col("grp").alias("b"), F.lag("n").over(in_list).alias("m"), "n")
     neighbours = neighbours.filter(_similar_sizes(F.col("m"), F.col("n"))).select("a", "b")
     within = members.select(F.lag("id").over(in_group).alias("a"), F.col("id").alias("b")).filter("a IS NOT NULL")
-    first = checkpointed(verified(neighbours.union(within).distinct(), sets))
+    first = stored(verified(neighbours.union(within).distinct(), sets))
 
-    placed = checkpointed(members.join(_components(sets, first), "id"))
+    placed = stored(members.join(_components(sets, first), "id"))
     units = prefixes.select("shingle", "id").join(placed, "id").select("shingle", "n", "grp", "component").distinct()
     # Lists that lie in one component have nothing left to connect.
     split = units.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
@@ -146,9 +146,9 @@ def link_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     several texts; rows without a key come last and have a null component_id
     unless they link with a document that has one.
     """
-    found = checkpointed(shingle_sets(docs, key, text))
+    found = stored(shingle_sets(docs, key, text))
     linkable = found.filter(F.col("shingles").isNotNull())
-    sets = checkpointed(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles")))
+    sets = stored(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles")))
     components = _components(sets, near_copy_links(sets))
     placed = sets.select("digest", "id").join(components, "id").select("digest", "component")
     least = F.coalesce("component", "id")

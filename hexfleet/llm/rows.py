@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hexfleet.sources.store import checkpointed
+
 ROWS_AT_ONCE = 500
 
 
@@ -50,3 +53,17 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """
     share = min(1.0, most / max(1, rows.count()))
     return rows.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, and the disk of its steps freed.
+
+    Spark deletes the shuffle files of finished steps once the driver has
+    collected the objects that describe them.  A job of several steps asks for
+    that here; otherwise the files of all its steps would lie on disk together.
+    """
+    done = checkpointed(df)
+    del df
+    gc.collect()
+    done.sparkSession.sparkContext._jvm.System.gc()
+    return done
