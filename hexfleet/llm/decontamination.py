@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexfleet.llm.blocks import among
 from hexfleet.llm.rows import add_from_text
 from hexfleet.llm.shingles import SHINGLE, SIMILARITY, run_hashes, word_hashes
 
@@ -54,6 +55,10 @@ class BenchmarkIndex:
             self.items[len(runs)].append((item_id, Counter(runs.tolist()), fingerprint))
             shingles.append(runs)
         self.shingles = np.unique(np.concatenate(shingles))
+        self.of_size = {
+            size: np.unique(np.concatenate([np.fromiter(known, np.uint64, len(known)) for _, known, _ in found]))
+            for size, found in self.items.items()
+        }
         self.likely = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.likely[self.shingles & np.uint64((1 << FILTER_BITS) - 1)] = True
 
@@ -61,16 +66,20 @@ class BenchmarkIndex:
         """The items that ``text`` holds, each with its most similar window."""
         runs = run_hashes(word_hashes(text), SHINGLE)
         hits = np.flatnonzero(self.likely[runs & np.uint64((1 << FILTER_BITS) - 1)])
-        hits = hits[np.isin(runs[hits], self.shingles)]
+        hits = hits[among(runs[hits], self.shingles)]
         if not len(hits):
             return ([],)
-        known = np.zeros(len(runs) + 1, dtype=np.int64)
-        known[hits + 1] = 1
-        known = known.cumsum()
         best: dict[int, dict] = {}
         for size in self.items:
-            # Similar windows share this many shingles with the item, so they hold as many known ones.
+            # Similar windows share this many shingles with the item, so they hold as many
+            # that are known from items of this size.
             shared = -(-2 * size * SIMILARITY[0] // (SIMILARITY[0] + SIMILARITY[1]))
+            own = hits[among(runs[hits], self.of_size[size])]
+            if len(own) < shared:
+                continue
+            known = np.zeros(len(runs) + 1, dtype=np.int64)
+            known[own + 1] = 1
+            known = known.cumsum()
             starts = np.flatnonzero(known[size:] - known[:-size] >= shared)
             if not len(starts):
                 continue
