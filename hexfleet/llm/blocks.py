@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 #: Rows without an id come after all others.
 LAST = (1 << 63) - 1
-#: Blocks, and buckets, for each shuffle partition: small groups keep memory low.
+#: Blocks for each shuffle partition: small groups keep memory low.
 GROUPS_PER_PARTITION = 4
 
 
 def group_count(docs: DataFrame) -> int:
-    """Blocks or buckets to deal into; it follows ``spark.sql.shuffle.partitions``, which
+    """Blocks to deal into; it follows ``spark.sql.shuffle.partitions``, which
     is sized so that a partition of the input fits into a task's memory."""
     return GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -61,7 +61,8 @@ def shared_signatures(blocks: DataFrame, signatures: Callable[[str | None], np.n
     signatures, common): arrays, several rows for a block; the second array holds
     those found in more than ``common`` blocks, if that is set.
     """
-    buckets = group_count(blocks)
+    # Each block answers to each bucket, so there are fewer buckets than blocks.
+    buckets = group_count(blocks) // GROUPS_PER_PARTITION
 
     def send(block: pa.Table) -> pa.Table:
         found = [signatures(text.as_py()) for text in block["text"]]

@@ -65,27 +65,23 @@ def earliest_documents(texts: list[bytes], firsts: np.ndarray) -> tuple[np.ndarr
     """For every string of ``LENGTH`` bytes in ``texts``: its text, its start there, and the
     least of ``firsts`` among the texts that hold it.
 
-    Suffixes are sorted by their first ``LENGTH`` bytes, 8 at a time, and equal ones by
-    document.  A suffix then has a previous factor of full length exactly if the
-    first of its equals is of a smaller document.
+    Suffixes are sorted by their first ``LENGTH`` bytes.  A suffix then has a previous
+    factor of full length exactly if one of its equals beside it is of a smaller
+    document.
     """
-    data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-    eight = np.zeros(len(data) - 7, dtype=np.uint64)
-    for i in range(8):
-        eight = eight << np.uint64(8) | data[i : i + len(eight)]
+    data = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
     sizes = np.array([len(t) for t in texts])
     counts = np.maximum(0, sizes - LENGTH + 1)
     which = np.repeat(np.arange(len(texts)), counts)
     start = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
     suffix = (np.cumsum(sizes) - sizes)[which] + start
-    parts = [eight[suffix + at] for at in (LENGTH - 8, *range((LENGTH - 1) // 8 * 8 - 8, -1, -8))]
-    order = np.lexsort((firsts[which], *parts))
-    heads = np.zeros(len(order), dtype=bool)
-    heads[:1] = True
-    for part in parts:
-        heads[1:] |= part[order[1:]] != part[order[:-1]]
+    beginnings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[suffix].view(f"S{LENGTH}").ravel()
+    order = np.argsort(beginnings, kind="stable")
+    ranked = beginnings[order]
+    heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(order)])
+    least = np.minimum.reduceat(firsts[which[order]], heads) if len(heads) else firsts[:0]
     earliest = np.empty(len(order), dtype=np.int64)
-    earliest[order] = firsts[which[order]][np.maximum.accumulate(np.where(heads, np.arange(len(order)), 0))]
+    earliest[order] = np.repeat(least, np.diff(np.append(heads, len(order))))
     return which, start, earliest
 
 
