@@ -112,25 +112,19 @@ def hex_distance(a: Column, b: Column) -> Column:
     return F.greatest(F.abs(dq), F.abs(dr), F.abs(dq + dr))
 
 
-def disk_offset_list(rings: int) -> list[int]:
-    """Packed id offsets of the 3k(k+1)+1 cells within ``rings`` of a centre."""
-    return [
-        dq * Q_STRIDE + dr
-        for dq in range(-rings, rings + 1)
-        for dr in range(max(-rings, -dq - rings), min(rings, -dq + rings) + 1)
-    ]
+def disk_offsets(rings: Column) -> Column:
+    """ARRAY of packed id offsets of the 3k(k+1)+1 cells within ``rings`` (k) of a centre.
 
+    Built from sequences, so every ring count works and a zone table expands with a
+    single ``explode`` and no join.
+    """
+    k = rings.cast("bigint")
 
-def disk_offsets(rings: Column, max_rings: int = 3) -> Column:
-    """ARRAY of packed id offsets of every cell within ``rings`` (0..max_rings) of a centre.
+    def column(dq: Column) -> Column:
+        rows = F.sequence(F.greatest(-k, -dq - k), F.least(k, -dq + k))
+        return F.transform(rows, lambda dr: dq * F.lit(Q_STRIDE) + dr)
 
-    The offsets of each ring count are one literal array, so a zone table
-    expands with a single ``explode`` and no join.
-    """
-    arrays = ", ".join(
-        "array(" + ", ".join(f"{o}L" for o in disk_offset_list(k)) + ")" for k in range(max_rings + 1)
-    )
-    return F.try_element_at(F.expr(f"array({arrays})"), rings.cast("int") + 1)
+    return F.flatten(F.transform(F.sequence(-k, k), column))
 
 
 def cell_center(cell: Column, grid: GridSpec = DEFAULT_GRID) -> tuple[Column, Column]:

@@ -30,8 +30,11 @@ def exact_mean_1dp(value: Column) -> Column:
     """Mean rounded to 1 decimal half up, summed as decimals.
 
     Summing decimals makes the result independent of the order in which
-    partitions are combined, so ties round the same way on every run.
+    partitions are combined, so ties round the same way on every run.  Values
+    too large for that, infinite ones included, are averaged as doubles.
     """
+    number = nan_to_null(value)
     as_dec = value.try_cast("decimal(24,6)")
     mean = F.sum(as_dec) / F.count(as_dec)
-    return F.round(mean, 1).cast("double")
+    too_large = F.max(F.abs(number)) >= F.lit(1e17)
+    return F.when(too_large, F.round(F.avg(number), 1)).otherwise(F.round(mean, 1).cast("double"))

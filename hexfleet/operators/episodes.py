@@ -66,8 +66,8 @@ def unknown_dwell_episodes(
             F.min("timestamp").alias("start_ts"),
             F.max("timestamp").alias("end_ts"),
             F.count(F.lit(1)).alias("pings"),
-            F.avg("latitude").alias("center_lat"),
-            F.avg("longitude").alias("center_lon"),
+            F.avg(F.when(F.col("longitude").isNotNull(), F.col("latitude"))).alias("center_lat"),
+            F.avg(F.when(F.col("latitude").isNotNull(), F.col("longitude"))).alias("center_lon"),
         )
     )
     return episodes.select(

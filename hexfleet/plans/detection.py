@@ -238,13 +238,10 @@ def daily_incremental_detection(
         "final_score", "n_pings", "restricted_ping_count", "off_hours_pings", "dwell_unknown_pings", "date",
     )
     path = output_path(spark, data_dir, "decision_table")
-    (
-        decisions.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-    table = spark.read.parquet(path).where(F.col("date") == target)
+    # The day's own folder is replaced, so a day without pings loses its earlier rows
+    # and other days stay as they are.
+    store.write_parquet(decisions.drop("date"), f"{path}/date={day}")
+    table = spark.read.schema(decisions.schema).parquet(path).where(F.col("date") == target)
     return table.select(
         "truck_id", "date", "is_anomaly", "severity", "primary_reason", "rule_score", "statistical_score",
         "final_score", "n_pings", "restricted_ping_count", "off_hours_pings", "dwell_unknown_pings",

@@ -400,7 +400,8 @@ ordered AS (
 )
 SELECT truck_id, date, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*)::BIGINT AS pings,
     date_diff('second', min(timestamp), max(timestamp)) / 60.0 AS duration_min,
-    avg(latitude) AS center_lat, avg(longitude) AS center_lon
+    avg(latitude) FILTER (longitude IS NOT NULL) AS center_lat,
+    avg(longitude) FILTER (latitude IS NOT NULL) AS center_lon
 FROM runs WHERE dwell GROUP BY truck_id, date, run_id"""
 
 ZONE_TRANSITION_MATRIX_SQL = _with(_GRID_CTES) + """

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """A short name for an input folder, used to keep each input's outputs apart."""
-    return os.path.basename(os.path.normpath(data_dir)) or "data"
+    """A short name for an input folder, used to keep each input's outputs apart.
+
+    A checksum of the whole path tells folders apart that end alike.
+    """
+    path = data_dir.rstrip("/")
+    return f"{os.path.basename(path) or 'data'}-{zlib.crc32(path.encode()):08x}"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -128,6 +133,16 @@ DECISIONS_CSV_SCHEMA = T.StructType(
 )
 
 
+#: Texts keep their outer spaces, and quotes are doubled as other readers expect.
+CSV_OPTIONS = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_decisions_csv(decisions: DataFrame, path: str) -> None:
     """Headered CSV folder of the audit table; the evidence struct becomes JSON text
     holding only the entries that fired (``{}`` when none did)."""
@@ -138,8 +153,7 @@ def write_decisions_csv(decisions: DataFrame, path: str) -> None:
     (
         decisions.select(*cols)
         .write.mode("overwrite")
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 
@@ -148,9 +162,7 @@ def read_decisions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The audit table back from CSV with dates, booleans and counts restored."""
     return (
         spark.read.schema(DECISIONS_CSV_SCHEMA)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("mode", "FAILFAST")
+        .options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST")
         .csv(path)
     )
 

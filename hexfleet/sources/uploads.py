@@ -30,7 +30,7 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def _clean_line() -> Column:
-    no_cr = F.regexp_replace(F.col("line"), "\r$", "")
+    no_cr = F.regexp_replace(F.col("line"), r"\r\z", "")
     return F.when(F.col("line_no") == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 

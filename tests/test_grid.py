@@ -25,9 +25,9 @@ def catalog(spark, authorized, restricted):
 
 
 def test_disk_sizes(spark):
-    df = spark.range(0, 5).select(F.col("id").cast("int").alias("k"))
-    got = {r["k"]: r["n"] for r in df.select("k", F.size(disk_offsets(F.col("k"), max_rings=4)).alias("n")).collect()}
-    assert got == {k: 3 * k * (k + 1) + 1 for k in range(5)}
+    df = spark.range(0, 8).select(F.col("id").cast("int").alias("k"))
+    got = {r["k"]: r["n"] for r in df.select("k", F.size(disk_offsets(F.col("k"))).alias("n")).collect()}
+    assert got == {k: 3 * k * (k + 1) + 1 for k in range(8)}
 
 
 def test_disk_members_are_within_k_rings(spark):

@@ -6,9 +6,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from hexfleet.operators import clusters
 from hexfleet.operators.clusters import dwell_hotspot_clusters
 from hexfleet.operators.maplayers import sample_days
 from hexfleet.plans import detection, publishing, reports
+from hexfleet.sources import store
 
 
 def test_sample_is_repeatable_and_sized(spark):
@@ -157,7 +159,6 @@ def test_map_layers_laws(spark, data_root):
 
 def test_day_classifier_quality_law(spark, data_root):
     from hexfleet.plans import models
-    from hexfleet.sources import store
 
     data_dir = os.path.join(data_root, "sf0.01")
     scored = models.supervised_day_classifier(spark, data_dir).collect()
@@ -199,3 +200,21 @@ def test_unflagged_days_and_drilldown_centre(spark, data_root):
     assert len(centre) == 1 and centre[0]["center_lat"] is not None
     empty = decisions.where(F.lit(False))
     assert tuple(maplayers.drilldown_center(enriched, empty).first()) == maplayers.DEFAULT_MAP_CENTER
+
+
+def test_decisions_csv_keeps_odd_names(spark, tmp_path):
+    """Made-up zone names with outer spaces, quotes, commas and line breaks survive the export."""
+    names = [" park ", 'the "old" quarry', "a,b", "two\nlines", None]
+    schema = store.DECISIONS_CSV_SCHEMA
+    rows = [tuple(name if f.name == "restricted_zone_hit" else f"T{i}" if f.name == "truck_id" else None for f in schema) for i, name in enumerate(names)]
+    evidence = F.from_json(F.lit("{}"), store.EVIDENCE_JSON_SCHEMA)
+    store.write_decisions_csv(spark.createDataFrame(rows, schema).withColumn("evidence", evidence), str(tmp_path / "csv"))
+    found = {r.truck_id: r.restricted_zone_hit for r in store.read_decisions_csv(spark, str(tmp_path / "csv")).collect()}
+    assert found == {f"T{i}": name for i, name in enumerate(names)}
+
+
+def test_components_follow_a_long_chain(spark):
+    cells = spark.range(300).select(F.col("id").alias("cell"))
+    forward = spark.range(299).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    edges = forward.union(forward.select("dst", "src"))
+    assert {r.component for r in clusters.connected_components(cells, edges).collect()} == {0}
