@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexfleet.llm import bpe, chat, decontamination, langid, near_copies, passages, secrets, substrings, topk, toxicity
@@ -65,7 +65,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets of every document and tell live-looking ones from copied examples."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    count = lambda number: F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
+
     return secrets.find_secrets(docs).select(
         "doc_id",
         count(0).alias("n_assign"),

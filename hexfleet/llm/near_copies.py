@@ -8,7 +8,7 @@ that share a prefix shingle are found first and only then expanded to their
 members, whose sets are compared exactly.
 
 Only what links a document to others matters for its component, so the pairs are
-checked in two steps.  Neighbours in each shingle's list come first; they join
+checked in two phases.  Neighbours in each shingle's list come first; they join
 most copies of a text.  Then every remaining pair that could still connect two
 components is checked, so no link between them is lost.
 """
@@ -109,31 +109,39 @@ def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
     return found.select(F.col("cell").alias("id"), "component")
 
 
+def _split_lists(prefixes: DataFrame, placed: DataFrame) -> DataFrame:
+    """(shingle, id, n, grp, component) of the shingles whose sets lie in several components;
+    the others have nothing left to connect."""
+    lists = prefixes.select("shingle", "id").join(placed, "id")
+    split = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return lists.join(split.select("shingle"), "shingle")
+
+
+def _neighbours(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar size side by side in a shingle's list.
+
+    Every list has an order of its own, so a set meets many others.
+    """
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle"))
+    pairs = lists.select("id", "n", F.lag(F.struct("id", "n")).over(order).alias("before"))
+    return pairs.filter(_similar_sizes(F.col("before.n"), F.col("n"))).select(F.least("before.id", "id").alias("a"), F.greatest("before.id", "id").alias("b")).distinct()
+
+
 def near_copy_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets (id, shingles) that give all their components."""
     prefixes = stored(grouped_prefixes(sets))
     members = prefixes.select("id", "n", "grp").distinct()
-    # Another order in each list: a group meets many others, and few links join most copies.
-    in_list = Window.partitionBy("shingle").orderBy(F.xxhash64("grp", "shingle"))
-    in_group = Window.partitionBy("grp").orderBy("id")
-    groups = prefixes.select("shingle", "n", "grp").distinct()
-    neighbours = groups.select(F.lag("grp").over(in_list).alias("a"), F.col("grp").alias("b"), F.lag("n").over(in_list).alias("m"), "n")
-    neighbours = neighbours.filter(_similar_sizes(F.col("m"), F.col("n"))).select("a", "b")
-    within = members.select(F.lag("id").over(in_group).alias("a"), F.col("id").alias("b")).filter("a IS NOT NULL")
-    first = stored(verified(neighbours.union(within).distinct(), sets))
-
-    placed = stored(members.join(_components(sets, first), "id"))
-    units = prefixes.select("shingle", "id").join(placed, "id").select("shingle", "n", "grp", "component").distinct()
-    # Lists that lie in one component have nothing left to connect.
-    split = units.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    units = units.join(split.select("shingle"), "shingle")
+    links = stored(verified(_neighbours(prefixes), sets))
+    placed = stored(members.join(_components(sets, links), "id"))
+
+    units = _split_lists(prefixes, placed).select("shingle", "n", "grp", "component").distinct()
     other = units.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("n", "grp", "component")))
     apart = (F.col("component") < F.col("other_component")) & _similar_sizes(F.col("n"), F.col("other_n"))
     pairs = units.join(other, "shingle").filter(apart).select("grp", "component", "other_grp", "other_component").distinct()
     one = placed.select("grp", "component", F.col("id").alias("a"))
     two = placed.select(F.col("grp").alias("other_grp"), F.col("component").alias("other_component"), F.col("id").alias("b"))
     rest = pairs.join(one, ["grp", "component"]).join(two, ["other_grp", "other_component"]).select("a", "b")
-    return first.union(verified(rest, sets))
+    return links.union(verified(rest, sets))
 
 
 def link_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -85,7 +85,10 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
     """
     content = F.coalesce(text, F.lit(""))
     base = F.array_sort(F.concat(*(candidate_spans(F.col("content"), i) for i in range(len(BASE_KINDS)))))
-    clear = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+
+    def clear(x: Column) -> Column:
+        return ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+
     found = checkpointed(
         docs.select(
             F.col(repository).alias("repository"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), content.alias("content")
