@@ -5,7 +5,9 @@ at least 0.75.  Sets that similar share a shingle within a short prefix, if all
 are sorted alike, rarest shingles first.  Documents with equal sets, and then
 sets of one size with identical prefixes, collapse into groups; pairs of groups
 that share a prefix shingle are found first and only then expanded to their
-members, whose sets are compared exactly.
+members, whose sets are compared exactly.  The place of the shared shingle in both
+sets bounds what they can have in common, so texts that share a passage
+without being near copies hardly ever form a pair.
 
 Only what links a document to others matters for its component, so the pairs are
 checked in two phases.  Neighbours in each shingle's list come first; they join
@@ -27,6 +29,8 @@ from hexfleet.llm.shingles import SIMILARITY, shingle_set
 from hexfleet.operators.clusters import connected_components
 
 PART, WHOLE = SIMILARITY
+#: Sets that each set is compared with first in every list; the rest follows where it can still connect something.
+NEIGHBOURS = 3
 
 
 def _least_shared(size: int, part: int = PART, whole: int = WHOLE) -> int:
@@ -72,8 +76,15 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _similar_sizes(a: Column, b: Column) -> Column:
-    return F.least(a, b) * WHOLE >= F.greatest(a, b) * PART
+def _can_match(n: Column, rest: Column, other_n: Column, other_rest: Column) -> Column:
+    """Whether sets of these sizes can be near copies if the first shingle that they share
+    is followed by so few others; ``rest`` counts it as well."""
+    return F.least(rest, other_rest) * (WHOLE + PART) >= (n + other_n) * PART
+
+
+def _can_match_larger() -> Column:
+    """Whether a set can be a near copy of one no smaller, if they share nothing before this shingle."""
+    return _can_match(F.col("n"), F.col("rest"), F.col("n"), F.col("rest"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -86,20 +97,22 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def grouped_prefixes(sets: DataFrame) -> DataFrame:
-    """(id, n, grp, shingle): the prefix of every set, one row for each shingle in it.
+    """(id, n, grp, shingle, rest): the prefix of every set, one row for each shingle in it.
 
     Shingles are sorted by the number of sets that hold them.  Those of one set
     only come first and can't match, so they are counted but not kept.
-    ``grp`` is the least id of the sets with this size and prefix.
+    ``grp`` is the least id of the sets with this size and prefix; ``rest`` counts
+    the set's shingles from this one on.
     """
     every = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     holders = every.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
     ranked = every.join(holders, "shingle").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
     length = F.col("n") - F.ceil(F.col("n") * PART / WHOLE) + 1 - (F.col("n") - F.size("ranked"))
     prefix = F.slice("ranked.shingle", F.lit(1), F.greatest(F.lit(0), length).cast("int"))
-    prefixes = ranked.select("id", "n", prefix.alias("prefix")).filter(F.size("prefix") > 0)
+    prefixes = ranked.select("id", "n", F.size("ranked").alias("held"), prefix.alias("prefix")).filter(F.size("prefix") > 0)
     groups = prefixes.groupBy("n", "prefix").agg(F.min("id").alias("grp"))
-    return prefixes.join(groups, ["n", "prefix"]).select("id", "n", "grp", F.explode("prefix").alias("shingle"))
+    listed = prefixes.join(groups, ["n", "prefix"]).select("id", "n", "grp", "held", F.posexplode("prefix").alias("place", "shingle"))
+    return listed.select("id", "n", "grp", "shingle", (F.col("held") - F.col("place")).alias("rest"))
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,21 +123,23 @@ def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _split_lists(prefixes: DataFrame, placed: DataFrame) -> DataFrame:
-    """(shingle, id, n, grp, component) of the shingles whose sets lie in several components;
+    """(shingle, id, n, rest, grp, component) of the shingles whose sets lie in several components;
     the others have nothing left to connect."""
-    lists = prefixes.select("shingle", "id").join(placed, "id")
+    lists = prefixes.select("shingle", "rest", "id").join(placed, "id")
     split = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return lists.join(split.select("shingle"), "shingle")
 
 
 def _neighbours(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) of similar size side by side in a shingle's list.
+    """Pairs (a, b) that can match, at most ``NEIGHBOURS`` apart in a shingle's list.
 
     Every list has an order of its own, so a set meets many others.
     """
-    order = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle"))
-    pairs = lists.select("id", "n", F.lag(F.struct("id", "n")).over(order).alias("before"))
-    return pairs.filter(_similar_sizes(F.col("before.n"), F.col("n"))).select(F.least("before.id", "id").alias("a"), F.greatest("before.id", "id").alias("b")).distinct()
+    nearby = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle")).rowsBetween(-NEIGHBOURS, -1)
+    met = lists.filter(_can_match_larger()).withColumn("before", F.collect_list(F.struct("id", "n", "rest")).over(nearby))
+    fit = F.filter("before", lambda x: _can_match(F.col("n"), F.col("rest"), x["n"], x["rest"]))
+    pairs = met.select("id", F.explode(fit.getField("id")).alias("before"))
+    return pairs.select(F.least("before", "id").alias("a"), F.greatest("before", "id").alias("b")).distinct()
 
 
 def near_copy_links(sets: DataFrame) -> DataFrame:
@@ -134,10 +149,12 @@ def near_copy_links(sets: DataFrame) -> DataFrame:
     links = stored(verified(_neighbours(prefixes), sets))
     placed = stored(members.join(_components(sets, links), "id"))
 
-    units = _split_lists(prefixes, placed).select("shingle", "n", "grp", "component").distinct()
-    other = units.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("n", "grp", "component")))
-    apart = (F.col("component") < F.col("other_component")) & _similar_sizes(F.col("n"), F.col("other_n"))
-    pairs = units.join(other, "shingle").filter(apart).select("grp", "component", "other_grp", "other_component").distinct()
+    units = _split_lists(prefixes, placed).select("shingle", "n", "rest", "grp", "component").distinct()
+    other = units.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("n", "rest", "grp", "component")))
+    larger = (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("component") < F.col("other_component")))
+    apart = larger & (F.col("component") != F.col("other_component"))
+    fit = apart & _can_match(*(F.col(c) for c in ("n", "rest", "other_n", "other_rest")))
+    pairs = units.filter(_can_match_larger()).join(other, "shingle").filter(fit).select("grp", "component", "other_grp", "other_component").distinct()
     one = placed.select("grp", "component", F.col("id").alias("a"))
     two = placed.select(F.col("grp").alias("other_grp"), F.col("component").alias("other_component"), F.col("id").alias("b"))
     rest = pairs.join(one, ["grp", "component"]).join(two, ["other_grp", "other_component"]).select("a", "b")
