@@ -116,8 +116,8 @@ def grouped_prefixes(sets: DataFrame) -> DataFrame:
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    both = both.union(both.select("dst", "src"))
+    ways = (F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in ("ab", "ba"))
+    both = links.select(F.inline(F.array(*ways))).distinct()
     found = connected_components(sets.select(F.col("id").alias("cell")), both)
     return found.select(F.col("cell").alias("id"), "component")
 
