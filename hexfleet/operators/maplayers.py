@@ -27,12 +27,9 @@ def pings_for_days(pings: DataFrame, days: DataFrame) -> DataFrame:
     return dated.join(days.select(*KEY), KEY, "left_semi")
 
 
-# Map centre used when no high-severity day exists (latitude, longitude).
-DEFAULT_MAP_CENTER = (48.8566, 2.3522)
-
-
-def drilldown_center(pings: DataFrame, decisions: DataFrame, default=DEFAULT_MAP_CENTER) -> DataFrame:
-    """One row: mean position of the first high-severity day in key order, else ``default``."""
+def drilldown_center(pings: DataFrame, decisions: DataFrame, default: tuple[float, float]) -> DataFrame:
+    """One row: mean position of the first high-severity day in key order, else
+    ``default`` (latitude, longitude), such as the fleet's depot."""
     first = decisions.where(F.col("severity") == "high").select(*KEY).orderBy(*KEY).limit(1)
     centre = trajectory_centers(pings_for_days(pings, first))
     anchor = pings.sparkSession.range(1).select(F.lit(1).alias("__one"))

@@ -196,10 +196,11 @@ def test_unflagged_days_and_drilldown_centre(spark, data_root):
     via_pings = {tuple(r) for r in maplayers.normal_days(enriched, decisions).collect()}
     via_decisions = {tuple(r) for r in reports.normal_days(spark, data_dir).collect()}
     assert via_pings == via_decisions
-    centre = maplayers.drilldown_center(enriched, decisions).collect()
+    depot = (45.5, 9.25)
+    centre = maplayers.drilldown_center(enriched, decisions, depot).collect()
     assert len(centre) == 1 and centre[0]["center_lat"] is not None
     empty = decisions.where(F.lit(False))
-    assert tuple(maplayers.drilldown_center(enriched, empty).first()) == maplayers.DEFAULT_MAP_CENTER
+    assert tuple(maplayers.drilldown_center(enriched, empty, depot).first()) == depot
 
 
 def test_decisions_csv_keeps_odd_names(spark, tmp_path):
