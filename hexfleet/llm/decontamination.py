@@ -1,10 +1,11 @@
 """Benchmark decontamination by SimHash over item-sized windows.
 
 A document leaks a benchmark item if some window of as many words is nearly the
-item.  Windows get SimHash fingerprints.  An index over blocks of the
-fingerprint's bits finds every item within the Hamming radius, because a
-fingerprint that differs in no more bits than there are blocks less one
-agrees in a whole block.  The weighted similarity of the shingles then decides.
+item; a text shorter than the item is one window as a whole.  Windows get SimHash
+fingerprints.  An index over blocks of the fingerprint's bits finds every item
+within the Hamming radius, because a fingerprint that differs in no more bits than
+there are blocks less one agrees in a whole block.  The weighted similarity of the
+shingles then decides.
 """
 
 from __future__ import annotations
@@ -71,29 +72,30 @@ class BenchmarkIndex:
             return ([],)
         best: dict[int, dict] = {}
         for size in self.items:
+            width = min(size, len(runs))
             # Similar windows share this many shingles with the item, so they hold as many
             # that are known from items of this size.
-            shared = -(-2 * size * SIMILARITY[0] // (SIMILARITY[0] + SIMILARITY[1]))
+            shared = -(-(size + width) * SIMILARITY[0] // (SIMILARITY[0] + SIMILARITY[1]))
             own = hits[among(runs[hits], self.of_size[size])]
             if len(own) < shared:
                 continue
             known = np.zeros(len(runs) + 1, dtype=np.int64)
             known[own + 1] = 1
             known = known.cumsum()
-            starts = np.flatnonzero(known[size:] - known[:-size] >= shared)
+            starts = np.flatnonzero(known[width:] - known[:-width] >= shared)
             if not len(starts):
                 continue
             low = starts[0]
-            votes = np.zeros((starts[-1] + size - low + 1, 64), dtype=np.int32)
-            np.cumsum(_bits(runs[low : starts[-1] + size]), axis=0, out=votes[1:])
-            for start, fingerprint in zip(starts.tolist(), votes[starts - low + size] - votes[starts - low] > 0):
-                for leak in self._matches(runs[start : start + size], fingerprint):
+            votes = np.zeros((starts[-1] + width - low + 1, 64), dtype=np.int32)
+            np.cumsum(_bits(runs[low : starts[-1] + width]), axis=0, out=votes[1:])
+            for start, fingerprint in zip(starts.tolist(), votes[starts - low + width] - votes[starts - low] > 0):
+                for leak in self._matches(runs[start : start + width], fingerprint, size):
                     if leak["similarity"] > best.get(leak["item_id"], {"similarity": 0})["similarity"]:
-                        best[leak["item_id"]] = leak | {"start_word": start, "n_words": size + SHINGLE - 1}
+                        best[leak["item_id"]] = leak | {"start_word": start, "n_words": width + SHINGLE - 1}
         return (sorted(best.values(), key=lambda leak: leak["item_id"]),)
 
-    def _matches(self, window: np.ndarray, fingerprint: np.ndarray):
-        items, blocks = self.items[len(window)], self.blocks[len(window)]
+    def _matches(self, window: np.ndarray, fingerprint: np.ndarray, size: int):
+        items, blocks = self.items[size], self.blocks[size]
         counts = None
         for number in {n for key in _keys(fingerprint) for n in blocks.get(key, ())}:
             item_id, shingles, other = items[number]
@@ -101,7 +103,7 @@ class BenchmarkIndex:
                 continue
             counts = counts or Counter(window.tolist())
             shared = (counts & shingles).total()
-            either = 2 * len(window) - shared
+            either = len(window) + size - shared
             if SIMILARITY[1] * shared >= SIMILARITY[0] * either:
                 yield {"item_id": item_id, "similarity": shared / either}
 
