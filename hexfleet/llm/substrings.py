@@ -1,9 +1,9 @@
-"""Removal of repeated byte strings with suffix arrays and longest previous factors.
+"""Removal of repeated byte strings by suffix order.
 
-The suffixes of all documents, sorted, put equal beginnings side by side.  For a
-suffix, the nearest ones above and below it that belong to an earlier document
-give its longest previous factor: the longest string that starts here and
-earlier too.  Where that reaches 50 bytes, the later copy is cut.
+Suffixes sorted by their first 50 bytes put equal strings of that length side by
+side.  Each run of equals has an earliest document; in all later ones the string
+is cut.  How far a repeat reaches beyond 50 bytes need not be known: its further
+strings are suffixes of their own, and are cut as well.
 
 Only text that can repeat is sorted.  Equal strings of 50 bytes have the same
 least hash of their short substrings, their probe.  Stretches of text are grouped
@@ -65,9 +65,7 @@ def earliest_documents(texts: list[bytes], firsts: np.ndarray) -> tuple[np.ndarr
     """For every string of ``LENGTH`` bytes in ``texts``: its text, its start there, and the
     least of ``firsts`` among the texts that hold it.
 
-    Suffixes are sorted by their first ``LENGTH`` bytes.  A suffix then has a previous
-    factor of full length exactly if one of its equals beside it is of a smaller
-    document.
+    Suffixes are sorted by their first ``LENGTH`` bytes, so equal strings lie side by side.
     """
     data = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
     sizes = np.array([len(t) for t in texts])
