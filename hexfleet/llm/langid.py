@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexfleet.llm.rows import add_from_text, bounded_sample
+from hexfleet.llm.rows import add_from_text, bounded_sample_of_each
 
 UNKNOWN = "und"
 GRAM = 4
@@ -26,7 +26,7 @@ SLOTS = 1 << 20
 #: A language keeps the n-grams that make up at least this share of its training
 #: text, so a filter never holds more than 20,000 of them.
 LEAST_SHARE = 1 / 20_000
-#: Labelled documents that the filters are learned from, at most.
+#: Labelled documents that each language's filter is learned from, at most.
 TRAINING_ROWS = 20_000
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -94,11 +94,12 @@ class LanguageFilters:
 def learn_filters(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageFilters:
     """Learn the filters from labelled documents.
 
-    Rows without a text or a language teach nothing.  Of more than
-    ``TRAINING_ROWS`` labelled rows, about so many are taken, by a hash of ``key``.
+    Rows without a text or a language teach nothing.  Of a language with more than
+    ``TRAINING_ROWS`` labelled rows, about so many are taken, by a hash of ``key``; so
+    a rare language is learned however many rows the others have.
     """
     labelled = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(key, lang, text)
-    sample = bounded_sample(labelled, key, TRAINING_ROWS).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sample = bounded_sample_of_each(labelled, lang, key, TRAINING_ROWS).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

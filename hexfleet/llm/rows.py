@@ -55,6 +55,17 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
 
 
+def bounded_sample_of_each(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """About ``most`` rows of every value of ``group``, or all of a value that has no more.
+
+    Rows are chosen by a hash of ``key``, so the same table always gives the same.
+    The values are few enough to be broadcast; rows without one are left out.
+    """
+    counts = rows.groupBy(group).agg(F.count("*").alias("__rows"))
+    place = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return rows.join(F.broadcast(counts), group).filter(place * F.col("__rows") < most).drop("__rows")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` materialised in the shared checkpoint folder, and the disk of its steps freed.
 
