@@ -5,7 +5,8 @@ item; a text shorter than the item is one window as a whole.  Windows get SimHas
 fingerprints.  An index over blocks of the fingerprint's bits finds every item
 within the Hamming radius, because a fingerprint that differs in no more bits than
 there are blocks less one agrees in a whole block.  The weighted similarity of the
-shingles then decides.
+shingles then decides.  An item too short for a shingle is found where exactly its
+words stand.
 """
 
 from __future__ import annotations
@@ -45,10 +46,14 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.items: dict[int, list[tuple[int, Counter, np.ndarray]]] = defaultdict(list)
         self.blocks: dict[int, dict[tuple[int, bytes], list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         shingles = [np.empty(0, dtype=np.uint64)]
         for item_id, text in items:
-            runs = run_hashes(word_hashes(text), SHINGLE)
+            words = word_hashes(text)
+            runs = run_hashes(words, SHINGLE)
             if not len(runs):
+                if len(words):
+                    self.short[len(words)][int(run_hashes(words, len(words))[0])].append(item_id)
                 continue
             fingerprint = _bits(runs).sum(axis=0) > 0
             for key in _keys(fingerprint):
@@ -60,18 +65,18 @@ class BenchmarkIndex:
             size: np.unique(np.concatenate([np.fromiter(known, np.uint64, len(known)) for _, known, _ in found]))
             for size, found in self.items.items()
         }
+        self.short_runs = {n: np.array(sorted(known), dtype=np.uint64) for n, known in self.short.items()}
         self.likely = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.likely[self.shingles & np.uint64((1 << FILTER_BITS) - 1)] = True
 
     def leaks(self, text: str | None) -> tuple[list[dict]]:
         """The items that ``text`` holds, each with its most similar window."""
-        runs = run_hashes(word_hashes(text), SHINGLE)
+        words = word_hashes(text)
+        runs = run_hashes(words, SHINGLE)
         hits = np.flatnonzero(self.likely[runs & np.uint64((1 << FILTER_BITS) - 1)])
         hits = hits[among(runs[hits], self.shingles)]
-        if not len(hits):
-            return ([],)
-        best: dict[int, dict] = {}
-        for size in self.items:
+        best = self._short_items(words)
+        for size in self.items if len(hits) else ():
             width = min(size, len(runs))
             # Similar windows share this many shingles with the item, so they hold as many
             # that are known from items of this size.
@@ -94,6 +99,17 @@ class BenchmarkIndex:
                         best[leak["item_id"]] = leak | {"start_word": start, "n_words": width + SHINGLE - 1}
         return (sorted(best.values(), key=lambda leak: leak["item_id"]),)
 
+    def _short_items(self, words: np.ndarray) -> dict[int, dict]:
+        """The items of fewer words than a shingle, each where it first stands."""
+        found = {}
+        for n_words, known in self.short_runs.items():
+            runs = run_hashes(words, n_words)
+            starts = np.flatnonzero(among(runs, known))
+            for run, first in zip(*(x.tolist() for x in np.unique(runs[starts], return_index=True))):
+                for item_id in self.short[n_words][run]:
+                    found[item_id] = {"item_id": item_id, "similarity": 1.0, "start_word": int(starts[first]), "n_words": n_words}
+        return found
+
     def _matches(self, window: np.ndarray, fingerprint: np.ndarray, size: int):
         items, blocks = self.items[size], self.blocks[size]
         counts = None
@@ -113,8 +129,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
 
     Each has item_id, the similarity (from 0.75 on) of the nearest window, and
     the window's first word and length.  Case of A to Z doesn't matter.  Items of
-    fewer than five words are too common to tell anything and are never found;
-    null texts hold nothing.  A benchmark of more than ``PASS_CHARS`` characters
+    fewer than five words are found too, as exact copies; a very common one, say a
+    single word, is in many texts.  Null texts hold nothing.  A benchmark of more than ``PASS_CHARS`` characters
     is looked for in several passes, so what is broadcast stays bounded.
     """
     usable = benchmark.filter(F.col(item).isNotNull() & F.col(item_text).isNotNull())
