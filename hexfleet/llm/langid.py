@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexfleet.llm.rows import add_from_text, bounded_sample_of_each
+from hexfleet.llm.rows import ROWS_AT_ONCE, add_from_text, bounded_sample_of_each
 
 UNKNOWN = "und"
 GRAM = 4
@@ -102,9 +102,10 @@ def learn_filters(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     sample = bounded_sample_of_each(labelled, lang, key, TRAINING_ROWS).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for part in parts:
             found: dict[str, list[np.ndarray]] = {}
-            for language, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for language, value in zip(part.column(0).to_pylist(), part.column(1)):
                 found.setdefault(language, []).append(text_grams(value.as_py()))
             for language, grams in found.items():
                 values, counts = np.unique(np.concatenate(grams), return_counts=True)
