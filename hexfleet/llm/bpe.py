@@ -30,9 +30,11 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 #: str.split cuts at these too, though they aren't white space to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Runs of letters between white space, and arcs, that a worker keeps; beyond that it starts anew, so memory is bounded.
-KEPT_RUNS = 800_000
-KEPT_ARCS = 2_000_000
+#: Entries that a worker keeps of each kind: runs of letters between white space, arcs and
+#: reading states.  Beyond that it starts anew, so all three stay within some 60 MB.
+KEPT_RUNS = 120_000
+KEPT_ARCS = 200_000
+KEPT_STEPS = 50_000
 ROWS_AT_ONCE = 500
 
 
@@ -149,10 +151,9 @@ class TokenAutomaton:
             lowered = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
             plain = not any(c in lowered for c in SEPARATORS)
             found = lowered.split() if plain else regex.split(f"[{SPACE}]+", lowered)
-            if len(self.runs) > KEPT_RUNS:
-                self.runs.clear()
-            if len(self.arcs) > KEPT_ARCS:
-                self.arcs.clear()
+            for cache, most in ((self.runs, KEPT_RUNS), (self.arcs, KEPT_ARCS), (self.steps, KEPT_STEPS)):
+                if len(cache) > most:
+                    cache.clear()
             known = self.runs
             for run in set(found).difference(known):
                 known[run] = tuple(chain.from_iterable(map(self.encode_word, WORD.findall(run))))
