@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -30,10 +30,11 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 #: str.split cuts at these too, though they aren't white space to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Entries that a worker keeps of each kind: runs of letters between white space, arcs and
-#: reading states.  Beyond that it starts anew, so all three stay within some 60 MB.
-KEPT_RUNS = 120_000
-KEPT_ARCS = 200_000
+#: Entries that a worker keeps of each kind, and as many again that it used before: runs of
+#: letters between white space, their words, arcs and reading states.  All take some 120 MB at most.
+KEPT_RUNS = 150_000
+KEPT_WORDS = 60_000
+KEPT_ARCS = 100_000
 KEPT_STEPS = 50_000
 ROWS_AT_ONCE = 500
 
@@ -46,6 +47,28 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class Recent(dict):
+    """Values that ``make`` works out from their keys, kept while they are in use.
+
+    Once there are ``most``, they become the older half.  Those asked for again move
+    back; the others go when the newer half is full the next time.
+    """
+
+    def __init__(self, most: int, make: Callable):
+        super().__init__()
+        self.most, self.make, self.older = most, make, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.older = self.copy()
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+
 class TokenAutomaton:
     """Encoder and decoder for the vocabulary in a tokenizer file's JSON text."""
 
@@ -70,9 +93,10 @@ class TokenAutomaton:
         self.beginnings = {t[:n] for t in (t.removesuffix(WORD_END) for t in self.ids) for n in range(len(t) + 1)}
         self.letters = byte_letters()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.steps: dict[str, tuple[str, tuple, tuple]] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.runs: dict[str, tuple[int, ...]] = {}
+        self.steps = Recent(KEPT_STEPS, self.step)
+        self.arcs = Recent(KEPT_ARCS, lambda arc: self.has_arc(*arc))
+        self.words = Recent(KEPT_WORDS, self.encode_word)
+        self.runs = Recent(KEPT_RUNS, self.encode_run)
 
     def has_arc(self, state: int, token: int, before: int | None = None) -> bool:
         """Whether ``token`` may follow ``state`` once the merges ranked under ``before`` are in."""
@@ -97,8 +121,7 @@ class TokenAutomaton:
             tuple((self.ids[e + mark], len(e)) for e in ends if self.is_reachable(self.ids.get(e + mark)))
             for mark in ("", WORD_END)
         )
-        self.steps[read] = found = (state, inner, final)
-        return found
+        return state, inner, final
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The tokens of one pre-split word.
@@ -106,29 +129,26 @@ class TokenAutomaton:
         Runs over the word's bytes once.  At each of them exactly one of the tokens
         that end there has an arc from the state in which the rest before it ends.
         """
-        letters = [self.letters[b] for b in word.encode()]
-        state, last, starts = "", [-1], [0]
-        for end, letter in enumerate(letters, 1):
-            read = state + letter
-            state, inner, final = self.steps.get(read) or self.step(read)
-            for token, length in final if end == len(letters) else inner:
+        data, letters, steps, arcs = word.encode(), self.letters, self.steps, self.arcs
+        state, last, starts, size = "", [-1], [0], len(data)
+        for end, byte in enumerate(data, 1):
+            state, inner, final = steps[state + letters[byte]]
+            for token, length in final if end == size else inner:
                 start = end - length
-                if start:
-                    arc = (last[start], token)
-                    allowed = self.arcs.get(arc)
-                    if allowed is None:
-                        allowed = self.arcs[arc] = self.has_arc(*arc)
-                    if not allowed:
-                        continue
-                last.append(token)
-                starts.append(start)
-                break
-        tokens, end = [], len(letters)
+                if not start or arcs[last[start], token]:
+                    last.append(token)
+                    starts.append(start)
+                    break
+        tokens, end = [], size
         while end:
             tokens.append(last[end])
             end = starts[end]
         return tuple(tokens[::-1])
 
+    def encode_run(self, run: str) -> tuple[int, ...]:
+        """The tokens of all words in a run of letters without white space."""
+        return tuple(chain.from_iterable(map(self.words.__getitem__, WORD.findall(run))))
+
     @functools.cache
     def is_reachable(self, token: int | None) -> bool:
         """Whether ``token`` exists and the merges make it when they run over its own letters."""
@@ -151,13 +171,7 @@ class TokenAutomaton:
             lowered = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
             plain = not any(c in lowered for c in SEPARATORS)
             found = lowered.split() if plain else regex.split(f"[{SPACE}]+", lowered)
-            for cache, most in ((self.runs, KEPT_RUNS), (self.arcs, KEPT_ARCS), (self.steps, KEPT_STEPS)):
-                if len(cache) > most:
-                    cache.clear()
-            known = self.runs
-            for run in set(found).difference(known):
-                known[run] = tuple(chain.from_iterable(map(self.encode_word, WORD.findall(run))))
-            ids.extend(chain.from_iterable(map(known.__getitem__, found)))
+            ids.extend(chain.from_iterable(map(self.runs.__getitem__, found)))
         return ids
 
     def decode(self, ids: list[int]) -> str:
