@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.llm import bpe, chat, decontamination, langid, near_copies, passages, ranking, secrets, substrings, topk, toxicity
+from hexfleet.llm import bpe, chat, decontamination, langid, near_copies, passages, phrases, ranking, secrets, substrings, topk, toxicity
 from hexfleet.llm.rows import held_out
 from hexfleet.session import ship_package
 from hexfleet.sources.store import workspace
@@ -124,3 +124,8 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranking.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand strongest collocations of every language."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
