@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.llm import bpe, chat, decontamination, langid, near_copies, passages, phrases, ranking, secrets, substrings, topk, toxicity
+from hexfleet.llm import bpe, chat, decontamination, langid, near_copies, near_vectors, passages, phrases, ranking, secrets, substrings, topk, toxicity
 from hexfleet.llm.rows import held_out
 from hexfleet.session import ship_package
 from hexfleet.sources.store import workspace
@@ -129,3 +129,8 @@ def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two thousand strongest collocations of every language."""
     return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near copies of every embedding among those of its label."""
+    return near_vectors.link_near_vectors(read_table(spark, data_dir, "embeddings"))

@@ -7,9 +7,9 @@ often each extension occurs, how often its parts do, and the most frequent longe
 phrase around it.
 
 Most runs of words are rare, and their counters would outgrow the corpus.  So blocks
-first exchange one hash and a count for each of their runs, and stripes are only made
-of runs whose hash is frequent.  Runs that share a hash can let a rare one in, which
-its exact count then removes; a frequent one is never lost.
+first exchange short hashes of their runs, and stripes are only made of runs whose hash
+is frequent.  Runs that share a hash can let a rare one in, which its exact count then
+removes; a frequent one is never lost.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hexfleet.llm.blocks import GROUPS_PER_PARTITION, among, flat, group_count
+from hexfleet.llm.blocks import GROUPS_PER_PARTITION, among, group_count
 from hexfleet.llm.rows import stored
 from hexfleet.llm.shingles import MULTIPLIER, mixed
 
@@ -75,7 +75,7 @@ class Runs:
         """(prefix, following, counts) arrays for each length, of the runs whose hash is in ``frequent``."""
         texts = pa.array([""])
         for prefix, word, counts, run_hash in self.levels:
-            kept = among(run_hash, frequent)
+            kept = among(run_hash.astype(np.uint32), frequent)
             heads = np.flatnonzero(np.diff(prefix[kept], prepend=-1))
             ends = pa.array(np.append(heads, np.count_nonzero(kept)), pa.int32())
             following = pa.ListArray.from_arrays(ends, self.words.take(pa.array(word[kept])))
@@ -102,32 +102,26 @@ def merged_stripes(docs: DataFrame, key: str, text: str, lang: str, least: int)
     )
 
     def send(block: pa.Table) -> pa.Table:
+        # A hash is sent as often as its run occurs, but no more often than it takes to be frequent.
         levels = [level for _, runs in _languages(block) for level in runs.levels]
-        hashes, counts = (np.concatenate([level[i] for level in levels]) for i in (3, 2))
-        bucket = (hashes >> np.uint64(17)) % np.uint64(buckets)
+        hashes = np.concatenate([np.repeat(run_hash, np.minimum(counts, least)) for _, _, counts, run_hash in levels])
+        bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32)
         order = np.argsort(bucket, kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
         ends = pa.array(np.append(starts, len(order)), pa.int32())
-        number = block["block"][0].as_py()
-        return pa.table(
-            {
-                "bucket": pa.array(found.astype(np.int32)),
-                "block": pa.array([number] * len(found), pa.int32()),
-                "signatures": pa.ListArray.from_arrays(ends, pa.array(hashes[order].view(np.int64))),
-                "counts": pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int32))),
-            }
-        )
+        signatures = pa.ListArray.from_arrays(ends, pa.array(hashes[order].astype(np.uint32).view(np.int32)))
+        number = pa.array([block["block"][0].as_py()] * len(found), pa.int32())
+        return pa.table({"bucket": pa.array(found.astype(np.int32)), "block": number, "signatures": signatures})
 
     def compare(bucket: pa.Table) -> pa.Table:
-        sent = bucket["signatures"].combine_chunks()
-        _, which = np.unique(sent.flatten().to_numpy(), return_inverse=True)
-        totals = np.bincount(which, bucket["counts"].combine_chunks().flatten().to_numpy())
-        ends = np.cumsum(sent.value_lengths().to_numpy())[:-1]
-        back = [v[t >= least] for v, t in zip(np.split(sent.flatten().to_numpy(), ends), np.split(totals[which], ends))]
-        return pa.table({"block": bucket["block"], "signatures": pa.array(back, pa.list_(pa.int64()))})
+        sent = [x.values.to_numpy().view(np.uint32) for x in bucket["signatures"]]
+        ranked = np.sort(np.concatenate(sent))
+        frequent = np.unique(ranked[least - 1 :][ranked[least - 1 :] == ranked[: len(ranked) - least + 1]])
+        back = [np.unique(own[among(own, frequent)]).view(np.int32) for own in sent]
+        return pa.table({"block": bucket["block"], "signatures": pa.array(back, pa.list_(pa.int32()))})
 
     def make(block: pa.Table, back: pa.Table) -> pa.Table:
-        frequent = np.unique(flat(back, "signatures"))
+        frequent = np.unique(back["signatures"].combine_chunks().flatten().to_numpy().view(np.uint32)) if back.num_rows else np.empty(0, np.uint32)
         parts = []
         for lang, runs in _languages(block):
             total = pa.array([None], pa.string()), pa.array([[""]]), pa.array([[runs.total]], pa.list_(pa.int64()))
@@ -137,8 +131,8 @@ def merged_stripes(docs: DataFrame, key: str, text: str, lang: str, least: int)
 
     names = ["lang", "prefix", "following", "counts"]
     kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
-    sent = blocks.groupBy("block").applyInArrow(send, "bucket INT, block INT, signatures ARRAY<BIGINT>, counts ARRAY<INT>")
-    back = sent.groupBy("bucket").applyInArrow(compare, "block INT, signatures ARRAY<BIGINT>").filter(F.size("signatures") > 0)
+    sent = blocks.groupBy("block").applyInArrow(send, "bucket INT, block INT, signatures ARRAY<INT>")
+    back = sent.groupBy("bucket").applyInArrow(compare, "block INT, signatures ARRAY<INT>").filter(F.size("signatures") > 0)
     stripes = (
         blocks.groupBy("block")
         .cogroup(back.groupBy("block"))
