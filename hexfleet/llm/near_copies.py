@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from hexfleet.llm.blocks import among, flat, held_twice, in_blocks, own_id, shared_signatures
+from hexfleet.llm.components import connected_components
 from hexfleet.llm.rows import stored
 from hexfleet.llm.shingles import SIMILARITY, shingle_set
-from hexfleet.operators.clusters import connected_components
 
 PART, WHOLE = SIMILARITY
 #: Sets that each set is compared with first in every list; the rest follows where it can still connect something.
@@ -116,10 +116,9 @@ def grouped_prefixes(sets: DataFrame) -> DataFrame:
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    ways = (F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in ("ab", "ba"))
-    both = links.select(F.inline(F.array(*ways))).distinct()
-    found = connected_components(sets.select(F.col("id").alias("cell")), both)
-    return found.select(F.col("cell").alias("id"), "component")
+    """(id, component) of every set; one without links is a component of its own."""
+    found = connected_components(links)
+    return sets.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def _split_lists(prefixes: DataFrame, placed: DataFrame) -> DataFrame:
@@ -133,9 +132,10 @@ def _split_lists(prefixes: DataFrame, placed: DataFrame) -> DataFrame:
 def _neighbours(lists: DataFrame) -> DataFrame:
     """Pairs (a, b) that can match, at most ``NEIGHBOURS`` apart in a shingle's list.
 
-    Every list has an order of its own, so a set meets many others.
+    All lists have the same order, so copies of one text are neighbours in each of their
+    lists, and a set meets few others however many shingles it shares with them.
     """
-    nearby = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle")).rowsBetween(-NEIGHBOURS, -1)
+    nearby = Window.partitionBy("shingle").orderBy(F.xxhash64("id"), "id").rowsBetween(-NEIGHBOURS, -1)
     met = lists.filter(_can_match_larger()).withColumn("before", F.collect_list(F.struct("id", "n", "rest")).over(nearby))
     fit = F.filter("before", lambda x: _can_match(F.col("n"), F.col("rest"), x["n"], x["rest"]))
     pairs = met.select("id", F.explode(fit.getField("id")).alias("before"))
