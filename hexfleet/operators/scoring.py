@@ -49,9 +49,9 @@ def rule_score(config: DetectionConfig = DEFAULT_DETECTION) -> Column:
     )
 
 
-def dwell_score(p90: Column) -> Column:
+def dwell_score(p90: Column, count: str = "dwell_unknown_pings") -> Column:
     """0 up to the fleet p90, then 0.5 + 0.25 * (d / max(p90, 1) - 1), capped at 1."""
-    d = F.col("dwell_unknown_pings").cast("double")
+    d = F.col(count).cast("double")
     ratio = d / F.greatest(p90, F.lit(1.0))
     return F.when(d > p90, F.least(F.lit(1.0), F.lit(0.5) + F.lit(0.25) * (ratio - F.lit(1.0)))).otherwise(
         F.lit(0.0)
@@ -159,11 +159,6 @@ def score_truck_days(
     return staged.select(*cols, *passthrough)
 
 
-def audit_trail(decisions: DataFrame, features: DataFrame) -> DataFrame:
-    """Decisions with the eight feature columns attached by (truck_id, date)."""
-    return decisions.select(*DECISION_COLUMNS).join(features.select(*KEY, *FEATURE_COLUMNS), KEY, "left")
-
-
 def detect_anomalies(enriched: DataFrame, config: DetectionConfig = DEFAULT_DETECTION, keep_unrounded: bool = False):
     """Features, fleet baseline and decisions from enriched pings, as one lazy plan.
 

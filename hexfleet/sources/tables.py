@@ -115,13 +115,24 @@ def read_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_pings(spark, data_dir).select(*PINGS_SCHEMA.fieldNames())
 
 
+#: Column of the CSV readers that holds the text of a line that doesn't fit the schema.
+BAD_LINE = "bad_line"
+
+
 def read_pings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered telemetry CSV with ``truck_id,timestamp,latitude,longitude,speed_kmh``."""
+    """Headered telemetry CSV with ``truck_id,timestamp,latitude,longitude,speed_kmh``.
+
+    A line with too few or too many fields, or with a value of another type, keeps what
+    could be read and has its text in ``bad_line``, which is null for all others.
+    """
     return (
-        spark.read.schema(PINGS_SCHEMA)
+        spark.read.schema(T.StructType([*PINGS_SCHEMA.fields, T.StructField(BAD_LINE, T.StringType())]))
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", BAD_LINE)
+        .option("columnPruning", False)
         .csv(path)
     )
 
