@@ -58,6 +58,10 @@ class Recent(dict):
         super().__init__()
         self.most, self.make, self.older = most, make, {}
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
     def __missing__(self, key):
         if len(self) >= self.most:
             self.older = self.copy()
@@ -232,5 +236,8 @@ def _per_row(docs: DataFrame, tokenizer_json: str, column: str, into: str, kind:
                 part = batch.slice(start, ROWS_AT_ONCE)
                 result = work(part.column(len(kept)), compiled)
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], result], names=[*kept, into])
+        # Workers outlive their tasks, and later stages need the memory.
+        for known in (compiled.steps, compiled.arcs, compiled.words, compiled.runs):
+            known.forget()
 
     return given.mapInArrow(run, schema)
