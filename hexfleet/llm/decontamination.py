@@ -130,8 +130,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     Each has item_id, the similarity (from 0.75 on) of the nearest window, and
     the window's first word and length.  Case of A to Z doesn't matter.  Items of
     fewer than five words are found too, as exact copies; a very common one, say a
-    single word, is in many texts.  Null texts hold nothing.  A benchmark of more than ``PASS_CHARS`` characters
-    is looked for in several passes, so what is broadcast stays bounded.
+    single word, is in many texts.  Null texts hold nothing.  A benchmark of more than
+    ``PASS_CHARS`` characters is looked for in several passes, so what is broadcast stays
+    bounded.  An earlier column named leaks is replaced.
     """
     usable = benchmark.filter(F.col(item).isNotNull() & F.col(item_text).isNotNull())
     items = usable.select(F.col(item).cast("long").alias("id"), F.col(item_text).alias("text"))
@@ -141,6 +142,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     for number in range(passes):
         part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number)
         index = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        found = add_from_text(found, text, f"more_leaks ARRAY<{LEAK}>", lambda index=index: BenchmarkIndex(index.value).leaks)
-        found = found.withColumn("leaks", F.concat("leaks", "more_leaks")).drop("more_leaks")
+        found = add_from_text(found, text, f"__more_leaks ARRAY<{LEAK}>", lambda index=index: BenchmarkIndex(index.value).leaks)
+        found = found.withColumn("leaks", F.concat("leaks", "__more_leaks")).drop("__more_leaks")
     return found

@@ -32,7 +32,14 @@ def quantised(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFram
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """(query, candidate, score) arrays: every query's best ``k`` among the candidates,
-    ties to the smaller id; a candidate with the query's own id takes no part."""
+    ties to the smaller id; a candidate with the query's own id takes no part.
+
+    Doubles are faster and exact while no score can reach 2^53; larger ones are summed
+    as integers.
+    """
+    greatest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * vectors.shape[1]
+    kind = np.float64 if greatest < 2**53 else np.int64
+    vectors, queries = vectors.astype(kind), queries.astype(kind)
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     lists = np.argsort(vectors, axis=0, kind="stable")
@@ -42,7 +49,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     for query_id, query in zip(query_ids, queries):
         used = np.flatnonzero(query)
         met = np.zeros(n, dtype=bool)
-        best, scores = np.empty(0, dtype=np.int64), np.empty(0)
+        best, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=kind)
         read, depth = 0, min(n, 4 * k)
         while read < n:
             rows = np.arange(read, depth)
@@ -67,7 +74,8 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables hold (id, parts), the integer vectors of ``quantised``.  Returns
     query_id, rank (from 1), vec_id and score, ties to the smaller vec_id and
-    fewer rows when there are fewer candidates.  A row never finds its own id.
+    fewer rows when there are fewer candidates.  A row never finds its own id; rows that
+    repeat an id are candidates of their own.
     Only vectors of the same length meet.  Every candidate counts for every query:
     the two tables are cut into blocks, each pair of blocks is one group, and the
     blocks' results are merged.
@@ -85,7 +93,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     right = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).groupBy(blocks)
 
     def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        parts = table["parts"].combine_chunks().flatten().to_numpy().astype(np.float64)
+        parts = table["parts"].combine_chunks().flatten().to_numpy()
         return table["id"].to_numpy(), parts.reshape(table.num_rows, -1)
 
     def search(found: pa.Table, asked: pa.Table) -> pa.Table:

@@ -113,11 +113,11 @@ def learn_toxicity(
 
     Of more than ``TRAINING_ROWS`` labelled documents about so many are taken, by a
     hash of the key, and the ``FEATURES`` strongest features are kept, so what
-    comes to the driver is bounded.  Null labels are left out and null texts
-    count as empty.  Without any labelled row every score is 0.5.
+    comes to the driver is bounded.  Labels other than 0 and 1 are left out and null
+    texts count as empty.  Without any labelled row every score is 0.5.
     """
     identity = frozenset(term for group in identity_terms for term in group)
-    known = labels.filter(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("label"))
+    known = labels.filter(F.col(label).cast("int").isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
     labelled = bounded_sample(known, key, TRAINING_ROWS).join(docs.select(key, F.col(text).alias("text")), key)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,3 +18,10 @@ def test_top_k_matches_brute_force(spark):
     few = vectors.filter("id < 3")
     assert top_k(few, few).count() == 6
     assert top_k(few.limit(0), few).count() == 0
+
+
+def test_scores_beyond_doubles_are_exact(spark):
+    rows = [(1, [2**31 + 1, 3]), (2, [2**31 + 3, 5]), (3, [2**31 + 3, 4])]
+    vectors = spark.createDataFrame(rows, "id BIGINT, parts ARRAY<BIGINT>")
+    found = top_k(vectors, vectors.filter("id = 1"), k=2).collect()
+    assert [tuple(r) for r in found] == [(1, i, j, sum(x * y for x, y in zip(rows[0][1], rows[j - 1][1]))) for i, j in ((1, 2), (2, 3))]
