@@ -34,7 +34,7 @@ def fix_pairs(pings: DataFrame, execution: ExecutionConfig | None = None) -> Dat
         *KEY,
         haversine_km(F.col("prev.latitude"), F.col("prev.longitude"), F.col("cur.latitude"), F.col("cur.longitude"))
         .alias("km"),
-        F.timestamp_diff("SECOND", F.col("prev.timestamp"), F.col("cur.timestamp")).alias("gap_s"),
+        (F.timestamp_diff("MICROSECOND", F.col("prev.timestamp"), F.col("cur.timestamp")) / F.lit(1e6)).alias("gap_s"),
     )
 
 

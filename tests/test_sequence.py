@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hexfleet.operators import movement
 from hexfleet.operators.sequence import consecutive_pairs, label_runs
 
 SCHEMA = "k STRING, ts TIMESTAMP_NTZ, lat DOUBLE, zone STRING"
@@ -94,3 +95,13 @@ def test_block_width_from_session_setting(spark):
         assert sorted((tuple(r) for r in got.collect()), key=str) == brute_pairs(data)
     finally:
         spark.conf.unset("hexfleet.sequence.blockSeconds")
+
+
+def test_gaps_below_a_second_are_no_jumps(spark):
+    # Made-up fixes: 1 m in half a second is 8 km/h, 1 km in half a second is impossible.
+    day = dt.datetime(2025, 3, 3, 8)
+    step = dt.timedelta(seconds=0.5)
+    fixes = [("A", day, 47.0, 8.0), ("A", day + step, 47.00001, 8.0), ("A", day + 2 * step, 47.01, 8.0)]
+    pings = spark.createDataFrame([(*f, 8.0) for f in fixes], "truck_id STRING, timestamp TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE, speed_kmh DOUBLE")
+    found = movement.implied_speed_violations(pings).first()
+    assert (found["pairs"], found["jumps"]) == (2, 1)

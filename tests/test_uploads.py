@@ -1,5 +1,7 @@
 """Upload line rules on made-up tracker files."""
 
+from hexfleet.plans import publishing
+from hexfleet.plans.detection import output_path
 from hexfleet.sources.uploads import classify_upload_lines, parse_upload_lines, upload_quality_report
 
 HEADER = "truck_id,timestamp,latitude,longitude,speed_kmh"
@@ -50,3 +52,14 @@ def test_quality_report(spark):
     assert (f1["valid"], f1["invalid"], f1["blank"]) == (4, 7, 2)
     assert f1["header_ok"] is True and f1["crlf"] is True
     assert rep["f2.csv"]["header_ok"] is False and rep["f2.csv"]["crlf"] is False
+
+
+def test_ingest_adds_nothing_twice(spark, tmp_path):
+    # Made-up uploads: one file has no valid line at all.
+    header = "truck_id,timestamp,latitude,longitude,speed_kmh"
+    rows = [("a.csv", 1, header), ("a.csv", 2, "TRK-000001,2025-03-03 07:00:00,47.1,8.1,5.0"), ("a.csv", 3, "junk")]
+    rows += [("b.csv", 1, header), ("b.csv", 2, "junk")]
+    spark.createDataFrame(rows, "file_name STRING, line_no INT, line STRING").write.parquet(str(tmp_path / "ping_uploads.parquet"))
+    for _ in range(3):
+        assert publishing.ingest_ping_uploads(spark, str(tmp_path)).count() == 1
+        assert spark.read.parquet(output_path(spark, str(tmp_path), "upload_quarantine")).count() == 2
