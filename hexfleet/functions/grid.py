@@ -39,6 +39,14 @@ def _num(value: float) -> str:
     return f"{value!r}D"
 
 
+def plane_position(lat: str, lon: str, grid: GridSpec = DEFAULT_GRID) -> tuple[Column, Column]:
+    """(x, y) of a point in metres east and north of the grid origin."""
+    R = _num(grid.earth_radius_m)
+    x = f"({R} * radians(`{lon}` - {_num(grid.origin_lon)}) * {_num(math.cos(math.radians(grid.origin_lat)))})"
+    y = f"({R} * radians(`{lat}` - {_num(grid.origin_lat)}))"
+    return F.expr(x), F.expr(y)
+
+
 def add_cell(
     df: DataFrame,
     lat: str,

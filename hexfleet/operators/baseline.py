@@ -45,3 +45,46 @@ def baseline_history(features: DataFrame) -> DataFrame:
         F.col("p")[1].alias("dwell_p90"),
         F.col("p")[2].alias("dwell_p95"),
     )
+
+
+def daily_dwell_counts(features: DataFrame) -> DataFrame:
+    """Summary of every date: how many truck-days had which dwell.
+
+    It holds one row for each distinct count of pings, so it stays small however
+    large the fleet is, and any set of dates can be added up exactly.
+    """
+    return features.groupBy("date", F.col("dwell_unknown_pings").alias("dwell")).agg(
+        F.count(F.lit(1)).alias("truck_days")
+    )
+
+
+def baseline_for_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Exact dwell p50, p90 and p95 of each (first_date, last_date), both inclusive.
+
+    ``daily`` is a table of :func:`daily_dwell_counts`.  A range without truck-days
+    has a count of 0 and null percentiles; repeated ranges count once.
+    """
+    dates = daily.agg(F.min("date").alias("__first"), F.max("date").alias("__last"))
+    # Only dates that the summaries reach are listed, so an open-ended range costs no more.
+    start = F.greatest("first_date", "__first")
+    end = F.least("last_date", "__last")
+    wanted = (
+        ranges.select("first_date", "last_date")
+        .distinct()
+        .crossJoin(F.broadcast(dates))
+        .select("first_date", "last_date", F.explode_outer(F.when(start <= end, F.sequence(start, end))).alias("date"))
+    )
+    pct = F.percentile(F.col("dwell").cast("double"), list(BASELINE_LEVELS), F.coalesce("truck_days", F.lit(0)))
+    return (
+        wanted.join(daily, "date", "left")
+        .groupBy("first_date", "last_date")
+        .agg(F.coalesce(F.sum("truck_days"), F.lit(0)).alias("truck_days"), pct.alias("p"))
+        .select(
+            "first_date",
+            "last_date",
+            "truck_days",
+            F.col("p")[0].alias("dwell_p50"),
+            F.col("p")[1].alias("dwell_p90"),
+            F.col("p")[2].alias("dwell_p95"),
+        )
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexfleet.config import DEFAULT_DETECTION, DetectionConfig
 from hexfleet.functions.numeric import round_half_up, safe_ratio
 
 KEY = ["truck_id", "date"]
@@ -154,3 +155,61 @@ def label_profile(labels: DataFrame) -> DataFrame:
         "truck_days",
         round_half_up(F.col("truck_days") / F.col("__total"), 4).alias("share"),
     )
+
+
+def tune_rule_limits(
+    scored: DataFrame,
+    labels: DataFrame,
+    restricted_mins=range(1, 11),
+    off_hours_maxs=range(11),
+    config: DetectionConfig = DEFAULT_DETECTION,
+) -> DataFrame:
+    """Accuracy under every pair of limits for the restricted-zone and off-hours rules.
+
+    ``scored`` holds the two counts of each truck-day and ``dwell_score``, its unrounded
+    dwell score.  Counts beyond the largest limit act alike, so the truck-days shrink to
+    a few hundred groups before the limits are tried on them.
+    """
+    cutoff = F.lit(config.medium_cutoff)
+    groups = (
+        match_labels(scored, labels)
+        .groupBy(
+            F.least("restricted_ping_count", F.lit(max(restricted_mins))).alias("restricted"),
+            F.least("off_hours_pings", F.lit(max(off_hours_maxs) + 1)).alias("off_hours"),
+            (F.lit(config.dwell_weight) * F.col("dwell_score") >= cutoff).alias("dwell_flag"),
+            F.col("label_anomaly").alias("truth"),
+            F.coalesce(F.col("anomaly_type") == "restricted_zone", F.lit(False)).alias("restricted_label"),
+        )
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    limits = scored.sparkSession.createDataFrame(
+        [(r, o) for r in restricted_mins for o in off_hours_maxs], "restricted_min INT, off_hours_max INT"
+    )
+    rule = (
+        F.when(F.col("restricted") >= F.col("restricted_min"), F.lit(config.restricted_score))
+        .when(F.col("off_hours") > F.col("off_hours_max"), F.lit(config.off_hours_score))
+        .otherwise(F.lit(0.0))
+    )
+    pred, truth = (rule >= cutoff) | F.col("dwell_flag"), F.col("truth")
+
+    def days(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("days"))), F.lit(0))
+
+    # Both sides have a few hundred rows at any size of the fleet.
+    counts = (
+        F.broadcast(limits)
+        .join(groups, F.lit(True), "left")
+        .groupBy("restricted_min", "off_hours_max")
+        .agg(
+            days(pred & truth).alias("tp"),
+            days(pred & ~truth).alias("fp"),
+            days(~pred & truth).alias("fn"),
+            days(~pred & ~truth).alias("tn"),
+            days(~pred & truth & F.col("restricted_label")).alias("missed_restricted"),
+        )
+    )
+    precision, recall, f1 = _metrics(F.col("tp"), F.col("fp"), F.col("fn"))
+    return counts.select(
+        "restricted_min", "off_hours_max", "tp", "fp", "fn", "tn",
+        precision.alias("precision"), recall.alias("recall"), f1.alias("f1"), "missed_restricted",
+    )

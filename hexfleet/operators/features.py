@@ -7,7 +7,7 @@ tracker id is reduced before the shuffle instead of after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexfleet.config import DEFAULT_DETECTION, DetectionConfig
@@ -28,11 +28,20 @@ FEATURE_COLUMNS = [
 ]
 
 
-def truck_day_features(enriched: DataFrame, config: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
+def truck_day_features(
+    enriched: DataFrame,
+    config: DetectionConfig = DEFAULT_DETECTION,
+    split_by: tuple[str, ...] = (),
+    also: tuple[Column, ...] = (),
+) -> DataFrame:
     """Per (truck_id, date): ping count, restricted, off-hours and dwell counts,
-    distinct cells and zones, and the mean speed to one decimal."""
+    distinct cells and zones, and the mean speed to one decimal.
+
+    ``split_by`` names columns that divide a truck-day further, and ``also``
+    gives aggregates to add to the eight measures.
+    """
     restricted = F.col("restricted_violation") != F.lit(NO_VIOLATION)
-    return enriched.groupBy(*KEY).agg(
+    return enriched.groupBy(*KEY, *split_by).agg(
         F.count(F.lit(1)).alias("n_pings"),
         F.max(F.when(restricted, F.col("restricted_violation"))).alias("restricted_zone_hit"),
         F.count_if(restricted).alias("restricted_ping_count"),
@@ -41,4 +50,5 @@ def truck_day_features(enriched: DataFrame, config: DetectionConfig = DEFAULT_DE
         F.size(F.collect_set("cell")).cast("bigint").alias("unique_cells_visited"),
         F.size(F.collect_set("zone")).cast("bigint").alias("unique_zones_visited"),
         exact_mean_1dp(F.col("speed_kmh")).alias("avg_speed"),
+        *also,
     )

@@ -155,7 +155,7 @@ def score_truck_days(
     if keep_features:
         cols += FEATURE_COLUMNS
     if keep_unrounded:
-        cols += [F.col("__final").alias("final_score_raw")]
+        cols += [F.col("__final").alias("final_score_raw"), F.col("__stat").alias("dwell_score")]
     return staged.select(*cols, *passthrough)
 
 

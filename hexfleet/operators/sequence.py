@@ -57,8 +57,11 @@ def _sort_fields(cols: list[str]) -> list[str]:
     return fields
 
 
-def _flagged(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    return df.select(*keys, *[x for c in cols for x in (F.col(c).isNull().alias(_null_flag(c)), F.col(c))])
+def _flagged(df: DataFrame, keys: list[str], cols: list[str], nulls_first: bool = False) -> DataFrame:
+    def flag(c: str) -> Column:
+        return F.col(c).isNotNull() if nulls_first else F.col(c).isNull()
+
+    return df.select(*keys, *[x for c in cols for x in (flag(c).alias(_null_flag(c)), F.col(c))])
 
 
 def consecutive_pairs(
@@ -106,6 +109,7 @@ def label_runs(
     state: Column,
     payload: list[str] = (),
     block_seconds: int | None = None,
+    nulls_first: bool = False,
 ) -> DataFrame:
     """Tag each row with the run of equal ``state`` values it belongs to.
 
@@ -118,7 +122,7 @@ def label_runs(
     cols = _unique(list(order) + list(payload) + ["run_state"])
     fields = _sort_fields(cols)
     rec = F.struct(*[F.col(c) for c in fields])
-    blocked = _with_block(_flagged(base, keys, cols), order[0], block_seconds)
+    blocked = _with_block(_flagged(base, keys, cols, nulls_first), order[0], block_seconds)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*fields)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_state = F.lag("run_state").over(w)

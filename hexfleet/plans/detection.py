@@ -18,7 +18,9 @@ from hexfleet.operators import enrich as enrich_ops
 from hexfleet.operators import features as feature_ops
 from hexfleet.operators import scoring as scoring_ops
 from hexfleet.operators import zones as zone_ops
+from hexfleet.operators import units as unit_ops
 from hexfleet.sources import store, tables
+from hexfleet.sources.uploads import parse_upload_lines
 
 ENRICHED_SCHEMA = T.StructType(
     [
@@ -308,3 +310,73 @@ def late_ping_decision_changes(spark: SparkSession, data_dir: str, stored_p90: f
         F.coalesce(F.col("early_pings"), F.lit(0)).cast("bigint").alias("early_pings"),
         F.col("final_pings").cast("bigint").alias("final_pings"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Detection over other groups and inputs
+# ---------------------------------------------------------------------------
+
+VERDICT_COLUMNS = [
+    "is_anomaly", "severity", "primary_reason", "rule_score", "statistical_score", "final_score",
+    "n_pings", "restricted_zone_hit", "restricted_ping_count", "off_hours_pings", "dwell_unknown_pings",
+]
+
+
+def publish_verdicts(spark: SparkSession, features: DataFrame, path: str, passthrough: str) -> DataFrame:
+    """Score features against their own baseline and write the decision table to ``path``."""
+    features = store.checkpointed(features)
+    decisions = scoring_ops.score_truck_days(
+        features, baseline_ops.fleet_baseline(features), keep_features=True, passthrough=(passthrough,)
+    )
+    store.write_parquet(decisions, path)
+    return spark.read.parquet(path)
+
+
+def detect_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for each physical tracker unit and day, also where units share a tracker id."""
+    pings = unit_ops.add_unit(tables.read_stored_pings(spark, data_dir), tables.read_unit_messages(spark, data_dir))
+    enriched = enrich_ops.enrich_pings(pings, tables.read_zone_catalog(spark, data_dir), keep=("unit_id",))
+    features = feature_ops.truck_day_features(enriched, split_by=("unit_id",))
+    decisions = publish_verdicts(spark, features, output_path(spark, data_dir, "unit_decisions"), "unit_id")
+    return decisions.select("truck_id", "unit_id", "date", *VERDICT_COLUMNS)
+
+
+def detect_whole_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts over stored pings and uploaded files together, each report counted once.
+
+    Lines that can't be read are written to a quarantine table with their reason.
+    """
+    valid, quarantine = parse_upload_lines(tables.read_upload_lines(spark, data_dir))
+    store.write_parquet(quarantine.distinct(), output_path(spark, data_dir, "fleet_quarantine"))
+    pings = unit_ops.merge_reports(tables.read_pings(spark, data_dir), valid)
+    enriched = enrich_ops.enrich_pings(pings, tables.read_zone_catalog(spark, data_dir), keep=("uploaded",))
+    features = feature_ops.truck_day_features(enriched, also=(F.max("uploaded").alias("uploaded"),))
+    decisions = publish_verdicts(spark, features, output_path(spark, data_dir, "fleet_decisions"), "uploaded")
+    return decisions.select("truck_id", "date", "uploaded", *VERDICT_COLUMNS)
+
+
+def store_daily_dwell(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Write the dwell summary of every date, or only that of ``day`` anew, and return all."""
+    path = output_path(spark, data_dir, "daily_dwell")
+    pings = tables.read_pings(spark, data_dir)
+    if day is not None:
+        start = F.lit(day).cast("date")
+        pings = pings.where(
+            (F.col("timestamp") >= start.cast("timestamp_ntz"))
+            & (F.col("timestamp") < F.date_add(start, 1).cast("timestamp_ntz"))
+        )
+    enriched = enrich_ops.enrich_pings(pings, tables.read_zone_catalog(spark, data_dir))
+    daily = baseline_ops.daily_dwell_counts(feature_ops.truck_day_features(enriched))
+    if day is None:
+        store.write_parquet(daily.repartition("date"), path, partition_by=["date"])
+    else:
+        # A day that lost its pings gets an empty folder, so its old summary goes as well.
+        store.write_parquet(daily.drop("date").coalesce(1), f"{path}/date={day}")
+    return spark.read.schema("dwell BIGINT, truck_days BIGINT, date DATE").parquet(path)
+
+
+def baseline_for_date_range(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Dwell percentiles of the ``days`` dates up to each date, from stored daily summaries."""
+    daily = store_daily_dwell(spark, data_dir)
+    ranges = daily.select(F.date_sub("date", days - 1).alias("first_date"), F.col("date").alias("last_date"))
+    return baseline_ops.baseline_for_ranges(daily, ranges)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.operators import activity, episodes, evaluation, maplayers, movement, quality, reports
+from hexfleet.operators import activity, circles, episodes, evaluation, maplayers, movement, quality, reports, simplify
 from hexfleet.plans.detection import decisions_for, decisions_of, enriched_pings
 from hexfleet.sources import tables
 from hexfleet.sources.uploads import upload_quality_report as _upload_quality
@@ -226,3 +226,30 @@ def late_ping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line classes, header check and CRLF use per uploaded file."""
     return _upload_quality(tables.read_upload_lines(spark, data_dir))
+
+
+def restricted_circle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings in the true circle of each restricted zone beside those its cells catch."""
+    return circles.restricted_circle_days(tables.read_pings(spark, data_dir), tables.read_zone_catalog(spark, data_dir))
+
+
+def simplify_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks thinned to the points their shape needs, for drawing long days."""
+    return simplify.simplify_trajectories(tables.read_pings(spark, data_dir))
+
+
+def zone_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops and stopped minutes per authorized zone and day."""
+    return episodes.zone_dwell_summary(enriched_pings(spark, data_dir))
+
+
+def explain_flagged_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each flagged truck-day was flagged: what happened where, when and for how long."""
+    enriched = enriched_pings(spark, data_dir)
+    return episodes.explain_flagged_days(enriched, decisions_of(enriched)[0])
+
+
+def tune_rule_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy against labels under other limits of the two counting rules."""
+    scored = decisions_for(spark, data_dir, keep_unrounded=True)
+    return evaluation.tune_rule_limits(scored, tables.read_labels(spark, data_dir))

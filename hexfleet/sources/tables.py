@@ -55,6 +55,15 @@ UPLOAD_LINES_SCHEMA = T.StructType(
     ]
 )
 
+UNIT_MESSAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("truck_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("unit_id", T.LongType()),
+    ]
+)
+
 LOCATION_TYPE = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -165,3 +174,8 @@ def read_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of the tracker CSV files uploaded in batches."""
     return _read_parquet(spark, table_path(data_dir, "ping_uploads"), UPLOAD_LINES_SCHEMA)
+
+
+def read_unit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which physical tracker unit sent which report."""
+    return _read_parquet(spark, table_path(data_dir, "unit_messages"), UNIT_MESSAGES_SCHEMA)
