@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -78,3 +79,21 @@ def stored(df: DataFrame) -> DataFrame:
     gc.collect()
     done.sparkSession.sparkContext._jvm.System.gc()
     return done
+
+
+def stored_and_freed(df: DataFrame, patience: float = 5.0) -> DataFrame:
+    """Like :func:`stored`, but goes on only when the disk of the steps is free.
+
+    Spark lets go of a finished plan about a second after its end, so one collection
+    right then may find it still in use.  For jobs whose every step needs much of the
+    disk; ``patience`` bounds the wait in seconds, should the caller keep the plan.
+    """
+    plan = df.sparkSession.sparkContext._jvm.java.lang.ref.WeakReference(df._jdf.queryExecution())
+    done = stored(df)
+    del df
+    end = time.monotonic() + patience
+    while not plan.refersTo(None) and time.monotonic() < end:
+        time.sleep(0.25)
+        gc.collect()
+        done.sparkSession.sparkContext._jvm.System.gc()
+    return done

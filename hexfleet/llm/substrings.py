@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexfleet.llm.blocks import GROUPS_PER_PARTITION, among, flat, group_count, held_twice, in_blocks, own_id, shared_signatures
-from hexfleet.llm.rows import stored
+from hexfleet.llm.rows import stored_and_freed
 from hexfleet.llm.shingles import MULTIPLIER, mixed, run_hashes, window_minima
 
 LENGTH = 50
@@ -144,7 +144,7 @@ def drop_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     blocks = in_blocks(docs, key, F.col(text).cast("binary"))
     groups = group_count(docs)
-    shared = stored(shared_signatures(blocks, lambda value: np.unique(_probes(value or b"")), common_blocks))
+    shared = stored_and_freed(shared_signatures(blocks, lambda value: np.unique(_probes(value or b"")), common_blocks))
 
     def announce(block: pa.Table, facts: pa.Table) -> pa.Table:
         ids, pieces = block["id"].to_numpy(), Pieces(_texts(block), facts)
@@ -195,7 +195,7 @@ def drop_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str = "
     told = announced.groupBy("bucket").applyInArrow(
         compare_digests, "block INT, digest ARRAY<BIGINT>, first ARRAY<BIGINT>, sends ARRAY<BOOLEAN>"
     )
-    facts = shared.unionByName(stored(told.filter(F.size("digest") > 0)), allowMissingColumns=True)
+    facts = shared.unionByName(stored_and_freed(told.filter(F.size("digest") > 0)), allowMissingColumns=True)
 
     def send(block: pa.Table, facts: pa.Table) -> pa.Table:
         ids, texts = block["id"].to_numpy(), _texts(block)
@@ -229,7 +229,7 @@ def drop_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str = "
     sent = blocks.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(
         send, "part INT, block INT, digest BIGINT, first BIGINT, piece BINARY"
     )
-    factors = stored(sent.groupBy("part").applyInArrow(compare_bytes, "block INT, digest BIGINT, start BIGINT, stop BIGINT"))
+    factors = stored_and_freed(sent.groupBy("part").applyInArrow(compare_bytes, "block INT, digest BIGINT, start BIGINT, stop BIGINT"))
     partly = factors.select("block", F.col("digest").alias("partly"), "start", "stop")
 
     def cut(block: pa.Table, facts: pa.Table) -> pa.Table:
