@@ -24,6 +24,7 @@ def km(a_lat, a_lon, b_lat, b_lon):
 
 
 def test_circles_of_every_size_and_place(spark):
+    # Made-up zones and pings, also at the poles and the date line.
     rng = random.Random(3)
     centres = [(47.2, 8.4), (0.0, 179.9999), (10.0, -180.0), (89.9, 20.0), (-90.0, 0.0), (60.0, 0.0)]
     zones = [(f"z{i}", *rng.choice(centres), r, "park") for i, r in enumerate([0.0, 0.01, 0.3, 1.0, 1.5, 20.0, 400.0, 3000.0, 9000.0, 15000.0, 21000.0] * 3)]
@@ -51,7 +52,7 @@ def test_cells_are_counted_for_each_zone_by_itself(spark, data_root):
     data_dir = f"{data_root}/odd"
     rows = reports.restricted_circle_days(spark, data_dir).collect()
     assert len(rows) == len({(r["truck_id"], r["date"], r["list_pos"]) for r in rows})
-    # No two covers of this catalog overlap in pings more than the resolved cover counts.
+    # A ping that the resolved cover catches lies in the own cells of at least one zone.
     resolved = sum(r["restricted_ping_count"] for r in reports.decisions_for(spark, data_dir).collect())
     assert 0 < resolved <= sum(r["cell_pings"] for r in rows)
 
