@@ -15,11 +15,12 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,10 @@ class Recent(dict):
 
 
 class TokenAutomaton:
-    """Encoder and decoder for the vocabulary in a tokenizer file's JSON text."""
+    """Encoder for the vocabulary in a tokenizer file's JSON text.
+
+    Token ids come as bytes, four for each, so that runs of them are joined at once.
+    """
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -83,9 +87,6 @@ class TokenAutomaton:
             raise ValueError("the tokenizer must be a BPE model whose words end in " + WORD_END)
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
-        for token, i in [*self.ids.items(), *self.special.items()]:
-            self.labels[i] = token
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.born = dict.fromkeys(self.ids.values(), -1)
@@ -127,7 +128,7 @@ class TokenAutomaton:
         )
         return state, inner, final
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> bytes:
         """The tokens of one pre-split word.
 
         Runs over the word's bytes once.  At each of them exactly one of the tokens
@@ -147,11 +148,11 @@ class TokenAutomaton:
         while end:
             tokens.append(last[end])
             end = starts[end]
-        return tuple(tokens[::-1])
+        return array("i", tokens[::-1]).tobytes()
 
-    def encode_run(self, run: str) -> tuple[int, ...]:
+    def encode_run(self, run: str) -> bytes:
         """The tokens of all words in a run of letters without white space."""
-        return tuple(chain.from_iterable(map(self.words.__getitem__, WORD.findall(run))))
+        return b"".join(map(self.words.__getitem__, WORD.findall(run)))
 
     @functools.cache
     def is_reachable(self, token: int | None) -> bool:
@@ -163,24 +164,25 @@ class TokenAutomaton:
         left, right = self.parts[token]
         return self.is_reachable(left) and self.is_reachable(right) and self.has_arc(left, right, self.born[token])
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """The token ids of a text; a special token's string in it becomes that token."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         pieces = self.split_special.split(text) if self.split_special else [text]
         for i, piece in enumerate(pieces):
             if i % 2:
-                ids.append(self.special[piece])
+                ids.append(array("i", [self.special[piece]]).tobytes())
                 continue
             # Sigma is lowered alike everywhere; str.lower would look at its neighbours.
             lowered = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
             plain = not any(c in lowered for c in SEPARATORS)
             found = lowered.split() if plain else regex.split(f"[{SPACE}]+", lowered)
-            ids.extend(chain.from_iterable(map(self.runs.__getitem__, found)))
-        return ids
+            ids.extend(map(self.runs.__getitem__, found))
+        return b"".join(ids)
 
-    def decode(self, ids: list[int]) -> str:
-        """The labels of the arcs taken, one space between them."""
-        return " ".join(map(self.labels.__getitem__, ids))
+    def forget(self) -> None:
+        """Free all that was worked out for the words read so far."""
+        for known in (self.steps, self.arcs, self.words, self.runs):
+            known.forget()
 
 
 @functools.lru_cache(maxsize=2)
@@ -189,6 +191,14 @@ def automaton(tokenizer_json: str) -> TokenAutomaton:
     return TokenAutomaton(tokenizer_json)
 
 
+@functools.lru_cache(maxsize=2)
+def arc_labels(tokenizer_json: str) -> pa.Array:
+    """The label of each token's arcs, by token id."""
+    spec = json.loads(tokenizer_json)
+    known = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([known.get(i, "") for i in range(1 + max(known))], pa.string())
+
+
 def read_tokenizer(path: str) -> str:
     """The JSON text of a tokenizer file."""
     with open(path, encoding="utf-8") as f:
@@ -201,43 +211,51 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, column: str = "text", int
     A null text counts as empty and gets no tokens.  All rows and all other
     columns stay; an earlier column named ``into`` is replaced.
     """
-    return _per_row(docs, tokenizer_json, column, into, "array<int>", _encoded)
+    return _per_row(docs, tokenizer_json, column, into, "array<int>", automaton, _encoded, TokenAutomaton.forget)
 
 
 def decode_ids(docs: DataFrame, tokenizer_json: str, column: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add ``into``, the text that the token ids in ``column`` stand for; null ids give
     an empty text."""
-    return _per_row(docs, tokenizer_json, column, into, "string", _decoded)
+    return _per_row(docs, tokenizer_json, column, into, "string", arc_labels, _decoded)
 
 
 def _encoded(texts: pa.Array, automaton: TokenAutomaton) -> pa.Array:
     out = [automaton.encode(x.as_py() or "") for x in texts]
-    ends = np.cumsum([0, *map(len, out)], dtype=np.int32)
-    flat = np.fromiter(chain.from_iterable(out), dtype=np.int32, count=ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-
-
-def _decoded(ids: pa.Array, automaton: TokenAutomaton) -> pa.Array:
-    flat = ids.flatten().to_numpy(zero_copy_only=False).tolist()
-    ends = np.cumsum([0, *(len(x) if x.is_valid else 0 for x in ids)]).tolist()
-    return pa.array([automaton.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
-
-
-def _per_row(docs: DataFrame, tokenizer_json: str, column: str, into: str, kind: str, work) -> DataFrame:
+    ends = np.cumsum([0, *(len(x) // 4 for x in out)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), dtype=np.int32)))
+
+
+def _decoded(ids: pa.Array, labels: pa.Array) -> pa.Array:
+    """The labels of the arcs taken, one space between them."""
+    ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), labels.take(ids.flatten())), " ")
+
+
+def _per_row(
+    docs: DataFrame,
+    tokenizer_json: str,
+    column: str,
+    into: str,
+    kind: str,
+    compiled_from: Callable,
+    work: Callable,
+    finish: Callable | None = None,
+) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     kept = [c for c in docs.columns if c != into]
     given = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(column).alias("__given"))
     schema = given.drop("__given").withColumn(into, F.lit(None).cast(kind)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = automaton(vocabulary.value)
+        compiled = compiled_from(vocabulary.value)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 result = work(part.column(len(kept)), compiled)
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], result], names=[*kept, into])
         # Workers outlive their tasks, and later stages need the memory.
-        for known in (compiled.steps, compiled.arcs, compiled.words, compiled.runs):
-            known.forget()
+        if finish:
+            finish(compiled)
 
     return given.mapInArrow(run, schema)
