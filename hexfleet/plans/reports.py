@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfleet.operators import activity, circles, episodes, evaluation, maplayers, movement, quality, reports, simplify
+from hexfleet.operators import activity, circles, episodes, evaluation, maplayers, movement, quality, reports, simplify, twins
 from hexfleet.plans.detection import decisions_for, decisions_of, enriched_pings
 from hexfleet.sources import tables
 from hexfleet.sources.uploads import upload_quality_report as _upload_quality
@@ -238,6 +238,11 @@ def simplify_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify.simplify_trajectories(tables.read_pings(spark, data_dir))
 
 
+def same_route_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each truck-day, another truck's day with the same route, so that lone routes stand out."""
+    return twins.same_route_days(tables.read_pings(spark, data_dir))
+
+
 def zone_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops and stopped minutes per authorized zone and day."""
     return episodes.zone_dwell_summary(enriched_pings(spark, data_dir))
