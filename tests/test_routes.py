@@ -42,3 +42,17 @@ def test_adherence_finds_the_first_visit_without_a_broadcast_plan(spark):
     }
     # The rows made from stops are many more than the stop table's size suggests.
     assert "strategy=merge" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_deviation_spreads_the_expected_positions(spark, monkeypatch):
+    planned = []
+    monkeypatch.setattr(routes, "checkpointed", lambda df: planned.append(df) or df)
+    stops, pings = _plan(spark)
+    known = stops.where(F.col("lat").isNotNull())
+    found = {}
+    for most in (1, 20_000):
+        monkeypatch.setattr(routes, "STOPS_PER_TASK", most)
+        found[most] = [tuple(r) for r in routes.route_deviation_days(known, pings).collect()]
+    assert found[1] == found[20_000] and found[1][0][:4] == ("T", DAY, 3, 1)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in planned]
+    assert "RepartitionByExpression [route_id" in plans[0] and "strategy=merge" in plans[0]
