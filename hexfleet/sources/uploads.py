@@ -40,31 +40,34 @@ def _decimal(field: Column) -> Column:
 
 def classify_upload_lines(lines: DataFrame) -> DataFrame:
     """Every line with its class (``header``, ``blank``, ``valid``, ``invalid``), the
-    parsed ping fields for valid lines and a ``reason`` for invalid ones."""
-    cleaned = lines.withColumn("__clean", _clean_line())
-    fields = F.split(F.col("__clean"), ",", -1)
-    parsed = cleaned.select(
-        "file_name",
-        "line_no",
-        "line",
-        "__clean",
-        F.size(fields).alias("__n"),
-        *[F.trim(F.get(fields, i)).alias(f"__f{i}") for i in range(5)],
-    )
+    parsed ping fields for valid lines and a ``reason`` for invalid ones.
+
+    Each step's columns are worked out once for a line and then only looked at.
+    """
+    kept = ["file_name", "line_no", "line", "__clean"]
+    split = lines.withColumn("__clean", _clean_line()).withColumn("__fields", F.split("__clean", ",", -1))
     f0, f1, f2, f3, f4 = (F.col(f"__f{i}") for i in range(5))
-    ts_text = F.regexp_replace(f1, "T", " ")
-    ts = F.when(f1.rlike(TIMESTAMP_PATTERN), ts_text.try_cast("timestamp_ntz"))
-    lat = _decimal(f2)
-    lon = _decimal(f3)
+    texts = split.select(*kept, F.size("__fields").alias("__n"), *[F.trim(F.get("__fields", i)).alias(f"__f{i}") for i in range(5)])
     speed_unknown = (f4 == "") | (f4 == "NaN")
-    speed = F.when(~speed_unknown, _decimal(f4))
+    typed = texts.select(
+        *kept,
+        "__n",
+        f0.rlike(TRUCK_PATTERN).alias("__truck_ok"),
+        speed_unknown.alias("__speed_unknown"),
+        F.upper(f0).alias("truck_id"),
+        F.when(f1.rlike(TIMESTAMP_PATTERN), F.regexp_replace(f1, "T", " ").try_cast("timestamp_ntz")).alias("timestamp"),
+        _decimal(f2).alias("latitude"),
+        _decimal(f3).alias("longitude"),
+        F.when(~speed_unknown, _decimal(f4)).alias("speed_kmh"),
+    )
+    lat, lon = F.col("latitude"), F.col("longitude")
     reason = (
         F.when(F.col("__n") != 5, F.lit("field_count"))
-        .when(~f0.rlike(TRUCK_PATTERN), F.lit("truck_id"))
-        .when(ts.isNull(), F.lit("timestamp"))
+        .when(~F.col("__truck_ok"), F.lit("truck_id"))
+        .when(F.col("timestamp").isNull(), F.lit("timestamp"))
         .when(lat.isNull() | ~lat.between(-90.0, 90.0), F.lit("latitude"))
         .when(lon.isNull() | ~lon.between(-180.0, 180.0), F.lit("longitude"))
-        .when(~speed_unknown & speed.isNull(), F.lit("speed_kmh"))
+        .when(~F.col("__speed_unknown") & F.col("speed_kmh").isNull(), F.lit("speed_kmh"))
     )
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
@@ -72,20 +75,22 @@ def classify_upload_lines(lines: DataFrame) -> DataFrame:
         .when(reason.isNull(), F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )
-    return parsed.select(
+    # A filter on a plain column would repeat the parsing for every use of a field in its condition.
+    found = typed.select("*", F.inline(F.array(F.struct(kind.alias("kind"), reason.alias("__reason")))))
+    return found.select(
         "file_name",
         "line_no",
         "line",
-        kind.alias("kind"),
-        F.when(kind == "invalid", reason).alias("reason"),
+        "kind",
+        F.when(F.col("kind") == "invalid", F.col("__reason")).alias("reason"),
         (F.col("line_no") == 1).alias("is_header_line"),
         (F.col("__clean") == F.lit(UPLOAD_HEADER)).alias("header_ok"),
         F.col("line").endswith("\r").alias("has_cr"),
-        F.upper(f0).alias("truck_id"),
-        ts.alias("timestamp"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        speed.alias("speed_kmh"),
+        "truck_id",
+        "timestamp",
+        "latitude",
+        "longitude",
+        "speed_kmh",
     )
 
 

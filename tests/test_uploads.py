@@ -44,6 +44,13 @@ def test_classes_and_values(spark):
     assert reasons[11] == "truck_id" and reasons[13] == "speed_kmh"
 
 
+def test_kept_lines_are_parsed_once(spark, capsys):
+    df = spark.createDataFrame(LINES, "file_name STRING, line_no INT, line STRING")
+    for found in parse_upload_lines(df):
+        found.explain()
+        assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_quality_report(spark):
     df = spark.createDataFrame(LINES, "file_name STRING, line_no INT, line STRING")
     rep = {r["file_name"]: r for r in upload_quality_report(df).collect()}
