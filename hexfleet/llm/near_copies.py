@@ -6,8 +6,8 @@ are sorted alike, rarest shingles first.  Documents with equal sets, and then
 sets of one size with identical prefixes, collapse into groups; pairs of groups
 that share a prefix shingle are found first and only then expanded to their
 members, whose sets are compared exactly.  The place of the shared shingle in both
-sets bounds what they can have in common, so texts that share a passage
-without being near copies hardly ever form a pair.
+sets bounds what they can have in common, and so do short sketches of whole sets, so
+texts that share a passage without being near copies hardly ever form a pair.
 
 Only what links a document to others matters for its component, so the pairs are
 checked in two phases.  Neighbours in each shingle's list come first; they join
@@ -31,6 +31,8 @@ from hexfleet.llm.shingles import SIMILARITY, shingle_set
 PART, WHOLE = SIMILARITY
 #: Sets that each set is compared with first in every list; the rest follows where it can still connect something.
 NEIGHBOURS = 3
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 4
 
 
 def _least_shared(size: int, part: int = PART, whole: int = WHOLE) -> int:
@@ -142,6 +144,41 @@ def _neighbours(lists: DataFrame) -> DataFrame:
     return pairs.select(F.least("before", "id").alias("a"), F.greatest("before", "id").alias("b")).distinct()
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(id, bits_0, ...) of every set: each shingle flips one of the bits.
+
+    Sketches differ in no more bits than the sets do in shingles.
+    """
+    every = sets.select("id", F.explode("shingles").alias("shingle"))
+    flipped = "bit_xor(if((shiftright(shingle, 6) & {last}) = {i}, shiftleft(1L, int(shingle & 63)), 0L))"
+    return every.groupBy("id").agg(*(F.expr(flipped.format(i=i, last=SKETCH_WORDS - 1)).alias(f"bits_{i}") for i in range(SKETCH_WORDS)))
+
+
+def _common_bits(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """(grp, component, all_0, any_0, ...): bits that all, and that any, of a group's sets in a component have."""
+    bits = [f(f"bits_{i}").alias(f"{name}_{i}") for i in range(SKETCH_WORDS) for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+    return placed.join(_sketches(sets), "id").groupBy("grp", "component").agg(*bits)
+
+
+def _can_share_enough() -> Column:
+    """Whether the sketches of two groups leave room for near copies among their sets."""
+    differ = " + ".join(f"bit_count((all_{i} & ~other_any_{i}) | (other_all_{i} & ~any_{i}))" for i in range(SKETCH_WORDS))
+    return F.expr(f"({differ}) * {WHOLE + PART} <= (n + other_n) * {WHOLE - PART}")
+
+
+def pairs_apart(prefixes: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of groups in different components (grp, component, other_grp, other_component)
+    whose sets can be near copies."""
+    units = _split_lists(prefixes, placed).select("shingle", "n", "rest", "grp", "component").distinct()
+    units = units.join(_common_bits(placed, sets), ["grp", "component"])
+    other = units.select("shingle", *(F.col(c).alias(f"other_{c}") for c in units.columns if c != "shingle"))
+    larger = (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("component") < F.col("other_component")))
+    apart = larger & (F.col("component") != F.col("other_component"))
+    fit = apart & _can_match(*(F.col(c) for c in ("n", "rest", "other_n", "other_rest"))) & _can_share_enough()
+    pairs = units.filter(_can_match_larger()).join(other, "shingle").filter(fit)
+    return pairs.select("grp", "component", "other_grp", "other_component").distinct()
+
+
 def near_copy_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets (id, shingles) that give all their components."""
     prefixes = stored(grouped_prefixes(sets))
@@ -149,12 +186,7 @@ def near_copy_links(sets: DataFrame) -> DataFrame:
     links = stored(verified(_neighbours(prefixes), sets))
     placed = stored(members.join(_components(sets, links), "id"))
 
-    units = _split_lists(prefixes, placed).select("shingle", "n", "rest", "grp", "component").distinct()
-    other = units.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("n", "rest", "grp", "component")))
-    larger = (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("component") < F.col("other_component")))
-    apart = larger & (F.col("component") != F.col("other_component"))
-    fit = apart & _can_match(*(F.col(c) for c in ("n", "rest", "other_n", "other_rest")))
-    pairs = units.filter(_can_match_larger()).join(other, "shingle").filter(fit).select("grp", "component", "other_grp", "other_component").distinct()
+    pairs = pairs_apart(prefixes, placed, sets)
     one = placed.select("grp", "component", F.col("id").alias("a"))
     two = placed.select(F.col("grp").alias("other_grp"), F.col("component").alias("other_component"), F.col("id").alias("b"))
     rest = pairs.join(one, ["grp", "component"]).join(two, ["other_grp", "other_component"]).select("a", "b")

@@ -88,6 +88,33 @@ def test_near_copies_match_brute_force(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(component.values())
 
 
+def groups_apart(spark, rows):
+    """The sets of ``rows`` by id, the group of each, and the pairs to compare if nothing is linked yet."""
+    sets = near_copies.shingle_sets(frame(spark, rows), "doc_id", "text").filter("shingles IS NOT NULL").dropDuplicates(["digest"])
+    sets = sets.select("id", "shingles").localCheckpoint()
+    prefixes = near_copies.grouped_prefixes(sets)
+    placed = prefixes.selectExpr("id", "n", "grp", "id AS component").distinct()
+    pairs = near_copies.pairs_apart(prefixes, placed, sets).select("component", "other_component").collect()
+    return {r.id: set(r.shingles) for r in sets.collect()}, {frozenset(r) for r in pairs}
+
+
+def test_all_near_copies_are_compared(spark, texts):
+    sets, pairs = groups_apart(spark, [(i, t) for i, (_, t) in enumerate(texts)])
+    linked = {frozenset((a, b)) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(linked) > 10 and linked <= pairs
+
+
+def test_texts_that_share_a_passage_are_not_compared(spark):
+    # Made-up texts: ten share a passage, and the rest of each is found in even more texts.
+    def words(name, k):
+        return " ".join(f"{name}{j}" for j in range(k))
+
+    rows = [(i, f"{words('p', 20)} {words(f'q{i}x', 30)}") for i in range(10)]
+    rows += [(100 + 20 * i + j, f"{words(f'q{i}x', 30)} {words(f'own{i}x{j}x', 60)}") for i in range(10) for j in range(12)]
+    sets, pairs = groups_apart(spark, rows)
+    assert len(sets) >= 10 and not pairs
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     for operator in (passages.drop_repeated_passages, substrings.drop_repeated_substrings, near_copies.link_near_copies):
