@@ -44,29 +44,31 @@ def _ts_literal(value):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-HOUR_MICROS = 3_600_000_000
+#: Arrivals of one minute are put in order together.
+BLOCK_MICROS = 60_000_000
 
 
 def with_watermark_flags(batch: DataFrame, carried_max, late_days: int) -> DataFrame:
     """Add ``keep``: False for rows older than their arrival-order watermark.
 
-    The running maximum is computed per hour of arrival and stitched across
-    hours through a small per-hour table, so no single task sees the batch.
+    The running maximum is computed per minute of arrival and stitched across
+    minutes through a small table of one row for each, so no single task sees the
+    batch, or an hour of a large fleet.
     """
     arrival = F.unix_micros("received_at")
-    hour_block = F.floor(arrival / F.lit(HOUR_MICROS))
-    rows = batch.withColumn("__arr", arrival).withColumn("__hb", hour_block)
-    earlier_in_hour = Window.partitionBy("__hb").orderBy("__arr").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("__seen_in_hour", F.max("timestamp").over(earlier_in_hour))
-    hours = rows.groupBy("__hb").agg(F.max("timestamp").alias("__hour_max"))
-    before = Window.orderBy("__hb").rowsBetween(Window.unboundedPreceding, -1)
-    carry = hours.select("__hb", F.max("__hour_max").over(before).alias("__seen_before_hour"))
-    joined = rows.join(F.broadcast(carry), "__hb", "left")
+    block = F.floor(arrival / F.lit(BLOCK_MICROS))
+    rows = batch.withColumn("__arr", arrival).withColumn("__block", block)
+    earlier_in_block = Window.partitionBy("__block").orderBy("__arr").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("__seen_in_block", F.max("timestamp").over(earlier_in_block))
+    blocks = rows.groupBy("__block").agg(F.max("timestamp").alias("__block_max"))
+    before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select("__block", F.max("__block_max").over(before).alias("__seen_before_block"))
+    joined = rows.join(F.broadcast(carry), "__block", "left")
     prior = _ts_literal(carried_max)
-    seen = F.greatest(prior, F.col("__seen_before_hour"), F.col("__seen_in_hour"))
+    seen = F.greatest(prior, F.col("__seen_before_block"), F.col("__seen_in_block"))
     mark = seen - F.expr(f"INTERVAL {int(late_days)} DAYS")
     return joined.withColumn("keep", seen.isNull() | (F.col("timestamp") >= mark)).drop(
-        "__arr", "__hb", "__seen_in_hour", "__seen_before_hour"
+        "__arr", "__block", "__seen_in_block", "__seen_before_block"
     )
 
 
